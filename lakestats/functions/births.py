@@ -38,7 +38,7 @@ def _month_number(name: Column) -> Column:
 
 def _valid_date(year: Column, month: Column, day: Column) -> Column:
     text = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def birth_date(c: Column | str) -> Column:

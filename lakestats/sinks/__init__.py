@@ -1 +1 @@
-"""sinks"""
+"""Writers: medallion layers, topics, JDBC tables and keyed folder tables."""

@@ -1 +1 @@
-"""sources"""
+"""Readers: named tables, medallion layers, landing files, topics, JDBC."""

@@ -32,12 +32,15 @@ CSV_FIELD_PATTERN = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,"]*+)'
 
 
 def read_landing_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                     infer: bool = True, multiline: bool = False) -> DataFrame:
-    """CSV files with a header; types inferred unless a schema is given.
+                     infer: bool = True, multiline: bool = False,
+                     recursive: bool = True) -> DataFrame:
+    """CSV files with a header under ``path`` (sub-folders included when
+    ``recursive``); types inferred unless a schema is given.
 
     Inference reads the data twice; pass a schema for large inputs.
     """
-    reader = spark.read.option("header", True).option("multiLine", multiline)
+    reader = (spark.read.option("header", True).option("multiLine", multiline)
+              .option("recursiveFileLookup", recursive))
     if schema is not None:
         reader = reader.schema(schema)
     else:

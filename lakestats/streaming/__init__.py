@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs over the result message topic."""
