@@ -24,8 +24,20 @@ CLEAN_TEXT_PATTERN = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
 
-# Unicode white space for trimming (Java's Unicode-aware \s).
-_TRIM_PATTERN = r"(?U)^\s+|\s+$"
+# The same white space as text, for trimming.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
+
+
+def _kept_ascii(code: int) -> bool:
+    ch = chr(code)
+    return ch.isascii() and (ch.isalnum() or ch in ",.\\\"'" or ch in WHITE_SPACE)
+
+
+# ASCII characters the cleaning deletes (the complement of the kept set
+# within U+0000-007F), for the fast path on ASCII-only text.
+DELETED_ASCII = "".join(chr(c) for c in range(128) if not _kept_ascii(c))
 
 
 def _col(c: Column | str) -> Column:
@@ -33,8 +45,15 @@ def _col(c: Column | str) -> Column:
 
 
 def clean_text(c: Column | str) -> Column:
-    """Delete disallowed characters; null stays null."""
-    return F.regexp_replace(_col(c), CLEAN_TEXT_PATTERN, "")
+    """Delete disallowed characters; null stays null.
+
+    ASCII-only text (UTF-8 length equal to character length) goes through
+    ``translate``, several times cheaper than a regular expression; other
+    text through one ``regexp_replace`` with the full Unicode rule.
+    """
+    text = _col(c)
+    return (F.when(F.octet_length(text) == F.length(text), F.translate(text, DELETED_ASCII, ""))
+            .otherwise(F.regexp_replace(text, CLEAN_TEXT_PATTERN, "")))
 
 
 def clean_string_columns(df: DataFrame) -> DataFrame:
@@ -49,8 +68,8 @@ def clean_string_columns(df: DataFrame) -> DataFrame:
 
 
 def trim_space(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(_col(c), _TRIM_PATTERN, "")
+    """Remove leading and trailing white space (the set above)."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def _name_key(value: str | None) -> str | None:

@@ -62,11 +62,23 @@ def _python_clean(text: str) -> str:
     return re.sub(r"[^a-zA-Z0-9,.\\\"'\s]", "", text)
 
 
+def test_trim_space_matches_python_strip(spark):
+    from lakestats.functions import trim_space
+    spaces = [chr(c) for c in range(0, 0x3001) if chr(c).isspace()]
+    values = [f"{sp}{sp}a{sp}b{sp}" for sp in spaces] + ["", "  ", None, "x"]
+    got = _one(spark, trim_space, values)
+    assert got == [None if v is None else v.strip() for v in values]
+
+
 def test_clean_text_matches_python_rule_on_all_code_points(spark):
     # Every code point from U+0001 to U+2FFFF (surrogates excluded), in
     # chunks, against Python's Unicode-aware rule.
     points = [chr(c) for c in range(1, 0x30000) if not 0xD800 <= c <= 0xDFFF]
     chunks = ["".join(points[i:i + 4096]) for i in range(0, len(points), 4096)]
+    # ASCII-only inputs take the translate path: every ASCII character
+    # alone, all of them together, and mixed with text.
+    chunks += [chr(c) for c in range(0, 128)]
+    chunks += ["".join(chr(c) for c in range(0, 128)), "Ann-Marie (b. 1990) #1!"]
     got = _one(spark, clean_text, chunks)
     for chunk, value in zip(chunks, got):
         assert value == _python_clean(chunk)
