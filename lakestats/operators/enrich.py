@@ -9,9 +9,9 @@ Skew: one athlete may hold a large share of all results. Where only group
 statistics are needed, ``pair_counts`` first collapses the results to one
 row per (athlete, grouping keys) with a count (partial aggregation on the
 map side), so the join sees a handful of rows for even the most active
-athlete. Where the pairs themselves are the output, the plain join is used
-and adaptive execution splits skewed partitions
-(``spark.sql.adaptive.skewJoin.enabled``).
+athlete. Where the pairs themselves are the output, the rows of hot
+athletes are salted over several tasks (``operators.skew``); the
+biography rows of those athletes are copied once per salt.
 """
 
 from __future__ import annotations
@@ -19,24 +19,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakestats.operators import skew
 from lakestats.schemas import RESULT_COLUMNS
 
 
 def enrich_results(results: DataFrame, bio: DataFrame,
-                   bio_columns: tuple[str, ...] = ("sex", "height", "weight")) -> DataFrame:
-    """Every result row paired with each biography row of its athlete."""
+                   bio_columns: tuple[str, ...] = ("sex", "height", "weight"),
+                   hot: DataFrame | None = None, salts: int = skew.DEFAULT_SALTS) -> DataFrame:
+    """Every result row paired with each biography row of its athlete.
+
+    ``hot`` (bounded, see ``skew.hot_keys``) names athletes whose result
+    rows are spread over ``salts`` tasks; by default they are found from
+    the results themselves."""
     side = bio.select("athlete_id", *bio_columns)
-    return results.join(side, "athlete_id", "inner").select(
+    hot = skew.hot_keys(results, "athlete_id") if hot is None else hot
+    salted = skew.salt_rows(results, "athlete_id", hot, salts, by=list(results.columns))
+    copies = skew.replicate_hot(side, "athlete_id", hot, salts)
+    return salted.join(copies, ["athlete_id", skew.SALT], "inner").select(
         *[c for c in results.columns], *bio_columns)
 
 
-def enrich_events(events: DataFrame, bio: DataFrame) -> DataFrame:
+def enrich_events(events: DataFrame, bio: DataFrame, salted: bool = False) -> DataFrame:
     """Stream-static enrichment: message fields plus sex, height and weight
     of each valid biography of the athlete (condition join, event side keeps
-    its key column)."""
-    side = bio.select(F.col("athlete_id").alias("bio_athlete_id"), "height", "weight", "sex")
-    joined = events.join(side, events["athlete_id"] == side["bio_athlete_id"], "inner")
-    return joined.select(*[events[c] for c in events.columns], "height", "weight", "sex")
+    its key column). With ``salted`` both sides carry a ``_salt`` column
+    (see ``operators.skew``) that is part of the join condition."""
+    cols = ["height", "weight", "sex"] + ([skew.SALT] if salted else [])
+    side = bio.select(F.col("athlete_id").alias("bio_athlete_id"), *cols)
+    cond = events["athlete_id"] == side["bio_athlete_id"]
+    if salted:
+        side = side.withColumnRenamed(skew.SALT, "bio_salt")
+        cond = (events["athlete_id"] == side["bio_athlete_id"]) & (events[skew.SALT] == side["bio_salt"])
+    joined = events.join(side, cond, "inner")
+    keep = [c for c in events.columns if c != skew.SALT]
+    return joined.select(*[events[c] for c in keep], "height", "weight", "sex")
 
 
 def pair_counts(results: DataFrame, keys: list[str], bio: DataFrame,

@@ -7,6 +7,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakestats.operators import skew
+
 log = logging.getLogger(__name__)
 
 
@@ -29,20 +31,25 @@ def team_members(results: DataFrame) -> DataFrame:
             .select("result_id", "athlete_id").distinct())
 
 
-def teammate_pairs(results: DataFrame) -> DataFrame:
+def teammate_pairs(results: DataFrame, salts: int = skew.DEFAULT_SALTS) -> DataFrame:
     """Unordered athlete pairs sharing team results, with the count of
     shared results and the first edition among them.
 
     The self-join emits each pair once per shared result (a < b), which is
-    exactly the size of the answer before counting; skewed result ids are
-    split by adaptive skew-join handling.
+    exactly the size of the answer before counting. Members of very large
+    team results (``skew.hot_keys``) are salted on one side and copied per
+    salt on the other, so such a result is paired by many tasks.
     """
     team = _team_rows(results).filter(F.col("athlete_id").isNotNull())
     members = team.select("result_id", "athlete_id").distinct()
     first_edition = team.groupBy("result_id").agg(F.min("edition_id").alias("edition_id"))
-    a = members.select("result_id", F.col("athlete_id").alias("athlete_a"))
-    b = members.select("result_id", F.col("athlete_id").alias("athlete_b"))
-    pairs = a.join(b, "result_id").filter(F.col("athlete_a") < F.col("athlete_b"))
+    hot = skew.hot_keys(members, "result_id")
+    a = skew.salt_rows(members.select("result_id", F.col("athlete_id").alias("athlete_a")),
+                       "result_id", hot, salts, by=["athlete_a"])
+    b = skew.replicate_hot(members.select("result_id", F.col("athlete_id").alias("athlete_b")),
+                           "result_id", hot, salts)
+    pairs = (a.join(b, ["result_id", skew.SALT])
+             .filter(F.col("athlete_a") < F.col("athlete_b")).drop(skew.SALT))
     return (pairs.join(first_edition, "result_id")
             .groupBy("athlete_a", "athlete_b")
             .agg(F.count(F.lit(1)).alias("shared"),
