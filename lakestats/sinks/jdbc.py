@@ -1,27 +1,22 @@
-"""JDBC tables: partitioned scans and appends."""
+"""JDBC appends."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from lakestats.config import JdbcConfig
 
 
-def read_jdbc(spark: SparkSession, cfg: JdbcConfig, table: str,
-              partition_column: str | None = None, lower_bound: int | None = None,
-              upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
-    """A table scan; with a numeric partition column and bounds the scan
-    is split into ``num_partitions`` parallel range queries."""
-    reader = spark.read.format("jdbc").options(**cfg.options()).option("dbtable", table)
-    if partition_column:
-        reader = (reader.option("partitionColumn", partition_column)
-                  .option("lowerBound", str(lower_bound))
-                  .option("upperBound", str(upper_bound))
-                  .option("numPartitions", str(num_partitions or 8)))
-    return reader.load()
-
-
 def append_jdbc(df: DataFrame, cfg: JdbcConfig, table: str) -> None:
     """Append rows to a table, one connection per task."""
     df.write.format("jdbc").options(**cfg.options()).option("dbtable", table) \
         .mode("append").save()
+
+
+def jdbc_sink(cfg: JdbcConfig, table: str):
+    """A micro-batch sink appending to a JDBC table (see
+    ``streaming.fan_out``). Appends are not idempotent: a replayed batch
+    appends again, so readers collapse by key (``sink_reports.upsert_by_key``)."""
+    def write(df: DataFrame, batch_id: int) -> None:
+        append_jdbc(df, cfg, table)
+    return write

@@ -150,3 +150,22 @@ def test_sink_latest_and_upsert(spark, odd):
         newest[k] = max(newest.get(k, r["timestamp"]), r["timestamp"])
     assert {k: r["timestamp"] for k, r in zip(keys, upserted)} == newest
     assert Counter(tuple(r) for r in upserted) - Counter(tuple(r) for r in rows) == Counter()
+
+
+def test_audit_bundle_and_count_by(spark, sf001):
+    from lakestats.operators.reports import audit, count_by
+    stats = read_table(spark, sf001, "enriched_athlete_stats")
+    reports = audit(stats)
+    assert set(reports) == {"total", "sample", "top_sports", "medals", "latest"}
+    assert reports["total"].first()["rows"] == stats.count()
+    assert audit(stats.limit(0)).keys() == {"total"}
+    top = count_by(stats, "sport", 3).collect()
+    assert len(top) == 3 and top[0]["count"] >= top[1]["count"] >= top[2]["count"]
+
+
+def test_rendered_preview(spark, sf001):
+    from lakestats.operators.messages import preview_rendered
+    rows = preview_rendered(read_table(spark, sf001, "result_messages"), 3).collect()
+    assert len(rows) == 3
+    assert all(json.loads(r["rendered"])["sport"] == r["sport"] for r in rows)
+    assert "\n  " in rows[0]["rendered"]
