@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakestats.operators import bio as ops
+from lakestats.operators import quality
 from lakestats.sources.tables import read_table
 
 BIO = "athlete_bio"
@@ -52,3 +53,9 @@ def bio_born_parse(spark: SparkSession, root: str) -> DataFrame:
 def bio_without_results(spark: SparkSession, root: str) -> DataFrame:
     """Biographies of athletes without any result row."""
     return ops.without_results(_bio(spark, root), read_table(spark, root, "athlete_event_results"))
+
+
+def bio_field_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per biography column: nulls, blank text, 'nan' text and unreadable
+    measures."""
+    return quality.field_completeness(_bio(spark, root))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakestats.functions import nan_to_null_columns, place, status, tied
-from lakestats.operators import (approx, athletes, body, editions, enrich,
-                                 medals, teams)
+from lakestats.operators import (approx, athletes, body, editions, enrich, medals,
+                                 quality, teams)
 from lakestats.sources.tables import read_table
 
 RESULTS = "athlete_event_results"
@@ -148,3 +148,9 @@ def approx_height_quantiles_by_sport(spark: SparkSession, root: str) -> DataFram
 def approx_top_events(spark: SparkSession, root: str) -> DataFrame:
     """The most entered events, found with a frequent-items sketch."""
     return approx.top_events(_results(spark, root))
+
+
+def event_copy_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Result entries stored under event texts differing only by a copy
+    marker."""
+    return quality.event_copy_variants(_results(spark, root))

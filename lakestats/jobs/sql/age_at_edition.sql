@@ -1,5 +1,5 @@
 -- Age at each edition: edition year (first four digits of the edition) minus the smallest birth year of the athlete's biographies.
-WITH b AS (SELECT athlete_id, regexp_replace(born, '^\s+|\s+$', '', 'g') AS t FROM athlete_bio),
+WITH b AS (SELECT athlete_id, trim(born, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) AS t FROM athlete_bio),
 d AS (SELECT athlete_id, t, CASE WHEN regexp_matches(t, '^([0-9]{1,2}) ([A-Za-z]+) ([0-9]{4})([^0-9]|$)')
             AND list_position(['january', 'february', 'march', 'april', 'may', 'june', 'july', 'august', 'september', 'october', 'november', 'december'], lower(regexp_extract(t, '^([0-9]{1,2}) ([A-Za-z]+) ([0-9]{4})([^0-9]|$)', 2))) IS NOT NULL
             THEN CAST(try_strptime(regexp_extract(t, '^([0-9]{1,2}) ([A-Za-z]+) ([0-9]{4})([^0-9]|$)', 3) || '-'

@@ -1,6 +1,6 @@
 -- Distinct result rows whose medal disagrees with the place (a podium place without its medal, or a medal at another place).
 WITH rows AS (SELECT DISTINCT * FROM athlete_event_results),
-p AS (SELECT result_id, athlete_id, pos, medal, CASE WHEN regexp_full_match(regexp_replace(pos, '^\s+|\s+$', '', 'g'), '=?[0-9]+') THEN TRY_CAST(regexp_extract(regexp_replace(pos, '^\s+|\s+$', '', 'g'), '[0-9]+', 0) AS INTEGER) END AS place, CASE lower(regexp_replace(medal, '^\s+|\s+$', '', 'g')) WHEN 'gold' THEN 'Gold' WHEN 'silver' THEN 'Silver' WHEN 'bronze' THEN 'Bronze' END AS kind FROM rows)
+p AS (SELECT result_id, athlete_id, pos, medal, CASE WHEN regexp_full_match(trim(pos, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)), '=?[0-9]+') THEN TRY_CAST(regexp_extract(trim(pos, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)), '[0-9]+', 0) AS INTEGER) END AS place, CASE lower(trim(medal, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) WHEN 'gold' THEN 'Gold' WHEN 'silver' THEN 'Silver' WHEN 'bronze' THEN 'Bronze' END AS kind FROM rows)
 SELECT result_id, athlete_id, pos, medal, place
 FROM p
 WHERE (place IN (1, 2, 3)

@@ -1,8 +1,8 @@
 -- Place number, tie flag and upper-case status code read from the finishing position text.
 SELECT result_id, athlete_id, pos,
-       CASE WHEN regexp_full_match(regexp_replace(pos, '^\s+|\s+$', '', 'g'), '=?[0-9]+')
-            THEN TRY_CAST(regexp_extract(regexp_replace(pos, '^\s+|\s+$', '', 'g'), '[0-9]+', 0) AS INTEGER) END AS place,
-       coalesce(regexp_full_match(regexp_replace(pos, '^\s+|\s+$', '', 'g'), '=[0-9]+'), false) AS tied,
-       CASE WHEN NOT regexp_full_match(regexp_replace(pos, '^\s+|\s+$', '', 'g'), '=?[0-9]+') AND regexp_replace(pos, '^\s+|\s+$', '', 'g') <> ''
-            THEN upper(regexp_replace(pos, '^\s+|\s+$', '', 'g')) END AS status
+       CASE WHEN regexp_full_match(trim(pos, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)), '=?[0-9]+')
+            THEN TRY_CAST(regexp_extract(trim(pos, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)), '[0-9]+', 0) AS INTEGER) END AS place,
+       coalesce(regexp_full_match(trim(pos, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)), '=[0-9]+'), false) AS tied,
+       CASE WHEN NOT regexp_full_match(trim(pos, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)), '=?[0-9]+') AND trim(pos, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) <> ''
+            THEN upper(trim(pos, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) END AS status
 FROM athlete_event_results
