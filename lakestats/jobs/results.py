@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakestats.functions import nan_to_null_columns, place, status, tied
-from lakestats.operators import (approx, athletes, body, editions, enrich, medals,
-                                 quality, teams)
+from lakestats.operators import (aggregate, approx, athletes, body, editions, enrich,
+                                 medals, quality, teams)
 from lakestats.sources.tables import read_table
 
 RESULTS = "athlete_event_results"
@@ -154,3 +154,11 @@ def event_copy_variants(spark: SparkSession, root: str) -> DataFrame:
     """Result entries stored under event texts differing only by a copy
     marker."""
     return quality.event_copy_variants(_results(spark, root))
+
+
+def stream_semantics_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The enrichment stream's statistics recomputed in batch from every
+    result row (a backfill of the stream): average height and weight per
+    sport, medal label, sex and country over results paired with valid
+    biographies."""
+    return aggregate.stream_semantics_avg(_results(spark, root), _bio(spark, root))

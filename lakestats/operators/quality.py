@@ -23,7 +23,9 @@ def field_completeness(bio: DataFrame) -> DataFrame:
     for c in BIO_COLUMNS:
         text = F.col(c).cast("string")
         blank = trim_space(text) == ""
-        nan = F.lower(trim_space(text)) == "nan"
+        # Only short texts can read 'nan'; the length test short-circuits
+        # before long descriptions are trimmed and lower-cased.
+        nan = (F.length(text) <= 64) & (F.lower(trim_space(text)) == "nan")
         aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"),
                  F.count_if(blank).alias(f"{c}__blanks"),
                  F.count_if(nan).alias(f"{c}__nan")]
