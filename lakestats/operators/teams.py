@@ -60,11 +60,13 @@ def teammate_components(results: DataFrame, max_rounds: int = 1000) -> DataFrame
     """Connected components of athletes linked by shared team results.
 
     Minimum-label propagation on the bipartite graph athlete - team result:
-    each round gives every result the smallest label of its members and
-    every athlete the smallest label of its results. Teammate pairs are
-    never materialised, so a very large team costs its member count, not
-    its square. Lineage is cut every round with ``checkpoint()`` (the
-    session's checkpoint folder); the loop stops when no label changes.
+    each round gives every result the smallest label of its members, every
+    athlete the smallest label of its results, and then lets every athlete
+    jump to its label's label (pointer jumping), so chains converge in
+    about log(diameter) rounds. Teammate pairs are never materialised, so a
+    very large team costs its member count, not its square. Lineage is cut
+    every round with ``checkpoint()`` (the session's checkpoint folder); the
+    loop stops when no label changes.
     """
     members = team_members(results).checkpoint()
     labels = (members.select("athlete_id").distinct()
@@ -73,10 +75,14 @@ def teammate_components(results: DataFrame, max_rounds: int = 1000) -> DataFrame
         result_labels = (members.join(labels, "athlete_id")
                          .groupBy("result_id").agg(F.min("label").alias("rlabel")))
         proposed = (members.join(result_labels, "result_id")
-                    .groupBy("athlete_id").agg(F.min("rlabel").alias("new_label")))
-        updated = (labels.join(proposed, "athlete_id", "left")
+                    .groupBy("athlete_id").agg(F.min("rlabel").alias("proposed")))
+        stepped = (labels.join(proposed, "athlete_id", "left")
                    .select("athlete_id", "label",
-                           F.least("label", F.coalesce("new_label", "label")).alias("new_label"))
+                           F.least("label", F.coalesce("proposed", "label")).alias("step")))
+        hops = stepped.select(F.col("athlete_id").alias("via"), F.col("step").alias("hop"))
+        updated = (stepped.join(hops, stepped["step"] == hops["via"], "left")
+                   .select("athlete_id", "label",
+                           F.least("step", F.coalesce("hop", "step")).alias("new_label"))
                    .checkpoint())
         changed = updated.filter(F.col("new_label") < F.col("label")).limit(1).count()
         labels = updated.select("athlete_id", F.col("new_label").alias("label"))

@@ -132,6 +132,40 @@ def test_teammate_components_long_chain(spark):
     assert got == {**{i: (1, 10) for i in range(1, 11)}, 20: (20, 2), 21: (20, 2), 30: (30, 1)}
 
 
+def test_teammate_components_random_graph(spark):
+    # Made-up random team results; components checked against union-find.
+    import random
+    rng = random.Random(7)
+    rows = []
+    for result in range(300):
+        for athlete in rng.sample(range(1, 400), rng.randint(1, 4)):
+            rows.append((result, athlete, True))
+    rows += [(999, 1000 + i, False) for i in range(5)]
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    by_result = defaultdict(list)
+    for result, athlete, team in rows:
+        if team:
+            by_result[result].append(athlete)
+    for members in by_result.values():
+        for m in members:
+            a, b = find(members[0]), find(m)
+            parent[max(a, b)] = min(a, b)
+    groups = defaultdict(set)
+    for athlete in parent:
+        groups[find(athlete)].add(athlete)
+    want = {a: (min(g), len(g)) for g in groups.values() for a in g}
+    df = spark.createDataFrame(rows, "result_id long, athlete_id long, is_team_sport boolean")
+    got = {r[0]: (r[1], r[2]) for r in teams.teammate_components(df).collect()}
+    assert got == want
+
+
 def test_sink_latest_and_upsert(spark, odd):
     sink = read_table(spark, odd, "enriched_athlete_stats")
     rows = sink.collect()
