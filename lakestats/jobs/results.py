@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakestats.functions import nan_to_null_columns, place, status, tied
 from lakestats.operators import (aggregate, approx, athletes, body, editions, enrich,
                                  medals, quality, teams)
+from lakestats.operators.silver import to_silver
 from lakestats.sources.tables import read_table
 
 RESULTS = "athlete_event_results"
@@ -162,3 +163,13 @@ def stream_semantics_batch(spark: SparkSession, root: str) -> DataFrame:
     sport, medal label, sex and country over results paired with valid
     biographies."""
     return aggregate.stream_semantics_avg(_results(spark, root), _bio(spark, root))
+
+
+def batch_stream_avg_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """Where the batch and the stream semantics disagree: per group, the
+    gold averages (cleaned, deduplicated, lenient numbers, complete rows)
+    beside the stream's (raw rows, strict positive numbers, medal label),
+    with their differences and the side(s) the group appears on."""
+    results, bio = _results(spark, root), _bio(spark, root)
+    gold = aggregate.gold_avg_stats(to_silver(results), to_silver(bio)).drop("timestamp")
+    return aggregate.semantics_divergence(gold, aggregate.stream_semantics_avg(results, bio))

@@ -81,3 +81,36 @@ def stream_semantics_avg(results: DataFrame, bio: DataFrame) -> DataFrame:
            .agg(weighted_avg("height").alias("avg_height"),
                 weighted_avg("weight").alias("avg_weight")))
     return agg
+
+
+def semantics_divergence(batch: DataFrame, stream: DataFrame) -> DataFrame:
+    """Batch and stream averages of the same group side by side.
+
+    ``batch`` and ``stream`` hold ``avg_height`` and ``avg_weight`` per
+    sport, medal, sex and country. Groups are matched on exact key text,
+    null keys matching null keys (the stream keeps null groups); a group
+    found on one side only has nulls for the other. ``*_diff`` is stream
+    minus batch. Both sides hold one row per group, so the join is
+    bounded by the number of groups, not by the rows averaged.
+    """
+    b = batch.select(*[F.col(k).alias(f"b_{k}") for k in STATS_KEYS],
+                     F.col("avg_height").alias("batch_avg_height"),
+                     F.col("avg_weight").alias("batch_avg_weight"), F.lit(True).alias("_in_b"))
+    s = stream.select(*[F.col(k).alias(f"s_{k}") for k in STATS_KEYS],
+                      F.col("avg_height").alias("stream_avg_height"),
+                      F.col("avg_weight").alias("stream_avg_weight"), F.lit(True).alias("_in_s"))
+    cond = None
+    for k in STATS_KEYS:
+        c = F.col(f"b_{k}").eqNullSafe(F.col(f"s_{k}"))
+        cond = c if cond is None else cond & c
+    joined = b.join(s, cond, "full_outer")
+    presence = (F.when(F.col("_in_b") & F.col("_in_s"), F.lit("both"))
+                .when(F.col("_in_b"), F.lit("batch_only")).otherwise(F.lit("stream_only")))
+    return joined.select(
+        *[F.when(F.col("_in_b"), F.col(f"b_{k}")).otherwise(F.col(f"s_{k}")).alias(k)
+          for k in STATS_KEYS],
+        "batch_avg_height", "stream_avg_height",
+        (F.col("stream_avg_height") - F.col("batch_avg_height")).alias("height_diff"),
+        "batch_avg_weight", "stream_avg_weight",
+        (F.col("stream_avg_weight") - F.col("batch_avg_weight")).alias("weight_diff"),
+        presence.alias("presence"))
