@@ -59,3 +59,10 @@ def bio_field_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Per biography column: nulls, blank text, 'nan' text and unreadable
     measures."""
     return quality.field_completeness(_bio(spark, root))
+
+
+def measure_reading_disagreement(spark: SparkSession, root: str) -> DataFrame:
+    """Height and weight texts the stream (strict, raw text) and the gold
+    step (lenient, cleaned text) read differently, with the rows carrying
+    each text."""
+    return ops.reading_disagreements(_bio(spark, root))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestats.functions import (birth_date, birth_place, birth_year, circa,
+from lakestats.functions import (birth_date, birth_place, birth_year, circa, clean_text,
                                  lenient_number, strict_number, valid_measure)
 from lakestats.schemas import BIO_COLUMNS
 
@@ -25,6 +25,32 @@ def lenient_measures(bio: DataFrame) -> DataFrame:
                       lenient_number("weight").alias("weight_value"))
 
 
+def reading_disagreements(bio: DataFrame) -> DataFrame:
+    """Height and weight texts that the two halves read differently.
+
+    Per (measure, raw text): the stream's strict reading of the raw text,
+    the gold step's lenient reading of the cleaned text (gold reads the
+    silver layer), the biography rows carrying the text, and which side
+    reads a number ('gold_only', 'stream_only' or 'different' values).
+    Texts read alike, both null included, are left out. Rows are counted
+    per distinct text first (map-side), so each text is parsed once and a
+    text on a third of all rows, such as the empty one, costs one row per
+    task in the shuffle.
+    """
+    pairs = F.array(F.struct(F.lit("height").alias("measure"), F.col("height").alias("text")),
+                    F.struct(F.lit("weight").alias("measure"), F.col("weight").alias("text")))
+    texts = bio.select(F.explode(pairs).alias("m")).select("m.measure", "m.text")
+    counted = texts.groupBy("measure", "text").agg(F.count(F.lit(1)).alias("rows"))
+    read = counted.select("measure", "text", strict_number("text").alias("stream_value"),
+                          lenient_number(clean_text("text")).alias("gold_value"), "rows")
+    side = (F.when(F.col("stream_value").isNull(), F.lit("gold_only"))
+            .when(F.col("gold_value").isNull(), F.lit("stream_only"))
+            .otherwise(F.lit("different")))
+    return (read.filter(~F.col("stream_value").eqNullSafe(F.col("gold_value")))
+            .select("measure", "text", "stream_value", "gold_value", side.alias("reading"),
+                    "rows"))
+
+
 def valid_bio(bio: DataFrame) -> DataFrame:
     """The stream's static side: rows whose strict height and weight are
     both positive, measures typed as floats; repeats kept."""

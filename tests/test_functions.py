@@ -124,3 +124,20 @@ def test_decimal_contract(spark):
     got = _one(spark, to_decimal_5_2, [175.805, 175.815, float("nan"), 7784.0, 999.995, None],
                "double")
     assert got == [decimal.Decimal("175.81"), decimal.Decimal("175.82"), None, None, None, None]
+
+
+def test_reading_disagreements_by_text(spark):
+    from lakestats.operators.bio import reading_disagreements
+    # Made-up biography rows: plain, range, list, padded, unit, empty and null texts.
+    rows = [(1, "180", "70-75"), (2, "180", "60, 62"), (3, " 180", "82 kg"),
+            (4, "", None), (5, None, "1e3"), (6, "180\n", "70-75")]
+    bio = spark.createDataFrame(rows, "athlete_id long, height string, weight string")
+    got = {(r["measure"], r["text"]): (r["stream_value"], r["gold_value"], r["reading"], r["rows"])
+           for r in reading_disagreements(bio).collect()}
+    assert got == {
+        ("weight", "70-75"): (None, 7075.0, "gold_only", 2),
+        ("weight", "60, 62"): (None, 60.0, "gold_only", 1),
+        ("height", " 180"): (None, 180.0, "gold_only", 1),
+        ("weight", "82 kg"): (None, 82.0, "gold_only", 1),
+        ("weight", "1e3"): (None, 1.0, "gold_only", 1),
+    }
