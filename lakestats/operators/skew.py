@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakestats.session import checkpoint_root
+
 SALT = "_salt"
 DEFAULT_SHARE = 0.001
 DEFAULT_SALTS = 32
@@ -27,10 +29,18 @@ DEFAULT_SALTS = 32
 
 def hot_keys(df: DataFrame, key: str, min_share: float = DEFAULT_SHARE) -> DataFrame:
     """Keys holding at least ``min_share`` of the rows (non-null keys);
-    at most ``1 / min_share`` rows, computed with partial aggregation."""
-    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = df.filter(F.col(key).isNotNull()).count()
-    return counts.filter(F.col("_rows") >= F.lit(max(total * min_share, 1.0))).select(key)
+    at most ``1 / min_share`` rows, computed with partial aggregation.
+
+    The list is computed once and stored with ``checkpoint()`` in the
+    shared checkpoint folder, so a plan that uses it on both join sides,
+    and every micro-batch of a stream that salts with it, reads the stored
+    keys instead of aggregating ``df`` again.
+    """
+    checkpoint_root(df.sparkSession)
+    keyed = df.filter(F.col(key).isNotNull())
+    total = keyed.count()
+    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.filter(F.col("_rows") >= F.lit(max(total * min_share, 1.0))).select(key).checkpoint()
 
 
 def salt_rows(df: DataFrame, key: str, hot: DataFrame, salts: int,
