@@ -71,3 +71,22 @@ def test_missing_layer_policy(spark, sf001):
     assert report.counts["silver:athlete_bio"] > 0
     with pytest.raises(MissingLayerTable):
         plans.silver_to_gold(spark, lake, report)
+
+
+def test_semantics_divergence_matches_null_keys(spark):
+    from lakestats.operators.aggregate import semantics_divergence
+    schema = "sport string, medal string, sex string, country_noc string, avg_height double, avg_weight double"
+    batch = spark.createDataFrame([("Rowing", "Gold", "M", "NOR", 190.0, 90.0),
+                                   ("Rowing", "nan", "M", "NOR", 180.0, 80.0)], schema)
+    stream = spark.createDataFrame([("Rowing", "Gold", "M", "NOR", 188.0, 91.0),
+                                    ("Rowing", "No Medal", None, "NOR", 170.0, 70.0),
+                                    (None, "No Medal", None, None, 160.0, 60.0)], schema)
+    got = {(r["sport"], r["medal"], r["sex"], r["country_noc"]):
+           (r["presence"], r["height_diff"], r["weight_diff"])
+           for r in semantics_divergence(batch, stream).collect()}
+    assert got == {("Rowing", "Gold", "M", "NOR"): ("both", -2.0, 1.0),
+                   ("Rowing", "nan", "M", "NOR"): ("batch_only", None, None),
+                   ("Rowing", "No Medal", None, "NOR"): ("stream_only", None, None),
+                   (None, "No Medal", None, None): ("stream_only", None, None)}
+    twice = semantics_divergence(stream, stream).collect()
+    assert len(twice) == 3 and {r["presence"] for r in twice} == {"both"}
