@@ -141,3 +141,17 @@ def test_reading_disagreements_by_text(spark):
         ("weight", "82 kg"): (None, 82.0, "gold_only", 1),
         ("weight", "1e3"): (None, 1.0, "gold_only", 1),
     }
+
+
+def test_messages_omit_or_keep_nulls(spark):
+    import json
+
+    from lakestats.sinks.topics import to_messages
+    # Made-up statistics row with a null group key.
+    df = spark.createDataFrame([("Rowing", None, 1.5, True)],
+                               "sport string, sex string, avg_height double, ok boolean")
+    omitted = [json.loads(bytes(r["value"]).decode()) for r in to_messages(df, keep_nulls=False).collect()]
+    kept = [json.loads(bytes(r["value"]).decode()) for r in to_messages(df, keep_nulls=True).collect()]
+    assert omitted == [{"sport": "Rowing", "avg_height": 1.5, "ok": True}]
+    assert kept == [{"sport": "Rowing", "sex": None, "avg_height": 1.5, "ok": True}]
+    assert list(kept[0]) == df.columns
