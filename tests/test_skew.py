@@ -88,3 +88,13 @@ def test_team_pairs_with_giant_team(spark):
     got = {(r[0], r[1]): r[2] for r in teammate_pairs(df, salts=4).collect()}
     assert len(got) == 60 * 59 // 2
     assert got[(1, 2)] == 2 and got[(0, 59)] == 1
+
+
+def test_hot_keys_are_stored_once(spark, sf001):
+    from lakestats.sources.tables import read_table
+    results = read_table(spark, sf001, "athlete_event_results")
+    hot = skew.hot_keys(results, "athlete_id", min_share=0.0001)
+    plan = hot._jdf.queryExecution().executedPlan().toString()
+    # A stored list: later uses (each stream micro-batch) never scan the results again.
+    assert "ExistingRDD" in plan and "athlete_event_results" not in plan
+    assert hot.count() == hot.count() <= 10000
