@@ -48,6 +48,12 @@ def late_message_report(spark: SparkSession, root: str) -> DataFrame:
     return ops.late_messages(_messages(spark, root))
 
 
+def resent_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Payloads stored more than once, with the time between first and last
+    copy and whether it exceeds the distinct-payload stream's horizon."""
+    return ops.resent_payloads(_messages(spark, root))
+
+
 def preview_topic_messages(spark: SparkSession, root: str) -> DataFrame:
     """The first five messages of the topic, decoded."""
     return ops.preview(_messages(spark, root), 5)

@@ -203,3 +203,20 @@ def test_rendered_preview(spark, sf001):
     assert len(rows) == 3
     assert all(json.loads(r["rendered"])["sport"] == r["sport"] for r in rows)
     assert "\n  " in rows[0]["rendered"]
+
+
+def test_resent_payloads_spans_and_horizon(spark):
+    import datetime as dt
+
+    from lakestats.operators.messages import resent_payloads
+    t0 = dt.datetime(2024, 1, 1)
+    # Made-up topic records: one payload resent after 2 days, one after 50
+    # days, one sent once, and two payloads equal in content but not bytes.
+    rows = [(0, 0, b'{"a":1}', t0), (0, 5, b'{"a":1}', t0 + dt.timedelta(days=2)),
+            (1, 0, b'{"b":2}', t0), (1, 1, b'{"b":2}', t0 + dt.timedelta(days=50)),
+            (1, 2, b'{"b":2}', t0 + dt.timedelta(days=1)),
+            (0, 9, b'{"c":3}', t0), (0, 10, b'{"c": 3}', t0)]
+    msgs = spark.createDataFrame(rows, "partition int, offset long, value binary, timestamp timestamp")
+    got = sorted((r["copies"], r["span_seconds"], r["beyond_horizon"])
+                 for r in resent_payloads(msgs).collect())
+    assert got == [(2, 2 * 86400.0, False), (3, 50 * 86400.0, True)]
