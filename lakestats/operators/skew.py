@@ -6,7 +6,7 @@ large share, the rows are spread over ``salts`` tasks instead:
 
 * ``hot_keys`` finds keys whose row share is at least ``min_share``. There
   can be at most ``1 / min_share`` of them, so the result has a proven size
-  bound and is safe to broadcast.
+  bound and is safe to broadcast; it is stored once with ``checkpoint()``.
 * ``salt_rows`` gives each row of a hot key a salt in ``[0, salts)`` from a
   hash of columns that identify the row (deterministic, so a replayed
   micro-batch is salted the same way); other rows get salt 0.
