@@ -108,3 +108,13 @@ def token_digests(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def tokenized(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
+    """(doc_id, n_tokens, ids) per document, ready for training. The ids are
+    decoded again; a text that does not come back byte by byte stops the job."""
+    encoded = docs.select("doc_id", "text", bpe.encode(F.col("text")).alias("ids"))
+    same = bpe.decode(F.col("ids")) == F.coalesce("text", F.lit("")).cast("binary")
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.when(same, F.col("ids")).otherwise(F.raise_error(
+                              F.lit("decoded ids differ from their text"))).alias("ids"))

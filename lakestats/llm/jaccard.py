@@ -23,7 +23,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from lakestats.llm.words import as_bytes, mix, window_hashes, word_hashes
 from lakestats.operators.components import connected_components
@@ -182,15 +182,15 @@ def _search(frames: Iterator[pd.DataFrame], words: int, percent: int) -> Iterato
         yield result()
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
+def _key() -> Column:
     """A key from id and text: repeated rows share it, and so does a second scan."""
-    return docs.withColumn("key", F.xxhash64(F.col("doc_id"), F.lit("/"), F.col("text")))
+    return F.xxhash64(F.col("doc_id"), F.lit("/"), F.col("text"))
 
 
 def similarity_classes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(key, doc_id, n_shingles, class) per row; linked rows share their class."""
     spark = docs.sparkSession
-    texts = _keyed(docs.select("doc_id", "text"))
+    texts = docs.select(_key().alias("key"), "doc_id", "text")
     path = work_dir(spark, "shingle-sets")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts.mapInPandas(partial(_signature_rows, words=words, percent=percent),
@@ -243,6 +243,6 @@ def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     smallest id stays, and rows repeated in full stay once."""
     rows = similarity_classes(docs, words, percent)
     kept = rows.groupBy(F.coalesce("class", "key"), F.col("class").isNull()).agg(
-        F.min_by("key", F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("__key"))
-    keyed = docs.withColumn("__key", F.xxhash64(F.col("doc_id"), F.lit("/"), F.col("text")))
-    return keyed.join(kept.select("__key"), "__key").dropDuplicates(["__key"]).drop("__key")
+        F.min_by("key", F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("key"))
+    whole = docs.select(_key().alias("key"), F.struct("*").alias("row"))
+    return whole.join(kept.select("key"), "key").dropDuplicates(["key"]).select("row.*")

@@ -4,9 +4,10 @@ Every page is cut into tokens: its markup paths and its text blocks. Tokens
 with the same occurrence vector over the pages of a host form an equivalence
 class; classes of enough tokens and pages are valid and nest, by their number
 of pages, into the template of the host. Text blocks of the template (menus,
-notices) are constants, the others are slots. The slots of the article, less
-those whose markup names a menu, form, advert, comment or the like, are the
-main text.
+notices) are constants, the others are slots. An element marked as the article
+is one slot, also where its passages repeat on other pages. The slots of the
+article, less those whose markup names a menu, form, advert, comment or the
+like, are the main text.
 
 Null or empty pages give an empty text; a null address is a host of its own.
 Repeated rows are extracted each; other columns are ignored.
@@ -180,7 +181,7 @@ def templates(pages: DataFrame) -> DataFrame:
 def main_text(html: str | None, template: set[int]) -> str:
     """The slots of the article; of the whole page if it marks no article."""
     slots = [(text, article) for _, text, article, dropped in blocks_of(html)
-             if not dropped and _hash(text) not in template]
+             if not dropped and (article or _hash(text) not in template)]
     if any(article for _, article in slots):
         slots = [slot for slot in slots if slot[1]]
     return "\n".join(text for text, _ in slots)

@@ -156,5 +156,4 @@ def quality_report(docs: DataFrame, rank_path: str) -> DataFrame:
 def keep_good(docs: DataFrame, rank_path: str) -> DataFrame:
     """The documents that pass, with their columns as they were."""
     judged = assess(docs.sparkSession, rank_path, F.col("text"), F.col("lang"))
-    verdict = "__kept"
-    return docs.withColumn(verdict, judged["kept"]).where(verdict).drop(verdict)
+    return docs.where(judged["kept"])
