@@ -5,8 +5,8 @@ least ``percent``. The search is exact:
 
 1. Equal sets are one node.
 2. Every set is cut by hash range into more parts than two linked sets can
-   differ in, so linked sets share a part. Sets that share parts, directly or
-   through others, form a candidate group.
+   differ in, so linked sets share some. Sets that share enough parts, directly
+   or through others, form a candidate group.
 3. Inside a group, each set queries the inverted lists of its n-grams for sets
    that occur often enough: the short lists are merged, what they leave open is
    probed in the long ones (DivideSkip). Sets already connected are skipped.
@@ -25,14 +25,17 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from lakestats.llm.batches import bound_batches
 from lakestats.llm.words import as_bytes, mix, window_hashes, word_hashes
 from lakestats.operators.components import connected_components
 from lakestats.session import work_dir
 
 #: N-grams of one block, and of the texts that a task searches together.
-BLOCK = 2_000_000
+BLOCK = 500_000
 #: Ratio of the largest to the smallest set of a size level.
-LEVEL = 1.4
+LEVEL = 1.3
+#: Texts whose parts are given out at once, and shares of a very common part.
+SLICE, SALTS = 500, 32
 #: Cost of one more merged list entry against one probe.
 PROBE_COST = 40
 
@@ -51,30 +54,34 @@ def size_levels(largest: int) -> list[int]:
     return bounds
 
 
-def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the parts of a set, for its own size level and, if a linked set
-    can be that large, for the next.
+def signatures(grams: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
+    """For the size level of a set and those of larger sets that it can link with:
+    how many parts a linked set has in common, and the hashes of all parts.
 
     Linked sets of sizes a and b differ in at most (a + b)(100 - p)/(100 + p)
-    n-grams, so one part more than that leaves an equal part. Empty parts count
-    only where a set has no more filled parts than may differ.
+    n-grams, so with more parts than that some are equal. A few parts are empty,
+    and all sets of a level would share those. They count only where a set has no
+    more filled parts than may differ; spare parts make that rare.
     """
     size = len(grams)
-    bounds = size_levels(size * 100 // percent + 1)
-    own = int(np.searchsorted(bounds, size, "right"))
+    farthest = size * 100 // percent
+    bounds = size_levels(farthest + 1)
     sums = np.zeros(size + 1, np.uint64)
     np.cumsum(mix(grams), dtype=np.uint64, out=sums[1:])
     out = []
-    for level in {own, int(np.searchsorted(bounds, size * 100 // percent, "right"))}:
+    for level in range(int(np.searchsorted(bounds, size, "right")),
+                       int(np.searchsorted(bounds, farthest, "right")) + 1):
         top = int(bounds[level - 1] * LEVEL)
-        differ = 2 * top * (100 - percent) // (100 + percent)
-        parts = np.arange(differ + 2, dtype=np.uint64)
-        part = ((grams >> np.uint64(32)) * np.uint64(differ + 1)) >> np.uint64(32)
+        count = 2 * top * (100 - percent) // (100 + percent) * 21 // 20 + 3
+        parts = np.arange(count + 1, dtype=np.uint64)
+        part = ((grams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
         cut = np.searchsorted(part, parts)
         hashes = mix(sums[cut[1:]] - sums[cut[:-1]] + mix(parts[:-1] + np.uint64(level << 32)))
         filled = cut[1:] > cut[:-1]
-        out.append(hashes[filled] if filled.sum() > differ else hashes)
-    return np.concatenate(out)
+        differ = (size + min(top, farthest)) * (100 - percent) // (100 + percent)
+        common = int(filled.sum()) - differ
+        out.append((max(common, 1), hashes[filled] if common > 0 else hashes))
+    return out
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -129,37 +136,58 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return label
 
 
-def _signature_rows(frames: Iterator[pd.DataFrame], words: int,
-                    percent: int) -> Iterator[pd.DataFrame]:
+def _node(grams: np.ndarray) -> int:
+    """The identity of a set."""
+    return int(mix(grams).sum(dtype=np.uint64).view(np.int64))
+
+
+def _set_rows(frames: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        rows = []
-        for text in frame["text"]:
-            grams = shingles(text, words)
-            parts = signatures(grams, percent) if len(grams) else grams
-            rows.append((len(grams), int(mix(grams).sum(dtype=np.uint64).view(np.int64)),
-                         parts.view(np.int64)))
-        yield pd.DataFrame(rows, columns=["n_shingles", "node", "parts"]).assign(
+        sets = (shingles(text, words) for text in frame["text"])
+        yield pd.DataFrame([(len(grams), _node(grams)) for grams in sets],
+                           columns=["n_shingles", "node"]).assign(
             key=frame["key"].to_numpy(), doc_id=frame["doc_id"].to_numpy())
 
 
-def _neighbours(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links each row to the first row of the partition that has the same part.
-    The ends of the partition are given too, as a part may go on in the next one."""
-    last = None
+_PART = "node long, level int, common int, part long"
+
+
+def _part_rows(frames: Iterator[pd.DataFrame], words: int, percent: int) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        part, node = frame["part"].to_numpy(), frame["node"].to_numpy()
-        if not len(part):
+        for at in range(0, len(frame), SLICE):
+            rows, parts = [], [np.empty(0, np.uint64)]
+            for text, salt in zip(frame["text"][at:at + SLICE], frame["key"][at:at + SLICE] % SALTS):
+                grams = shingles(text, words)
+                for level, (common, part) in enumerate(signatures(grams, percent) if len(grams) else []):
+                    rows.append((_node(grams), level, common, salt, len(part)))
+                    parts.append(part)
+            told = np.array(rows, np.int64).reshape(-1, 5)
+            yield pd.DataFrame(np.repeat(told[:, :4], told[:, 4], axis=0),
+                               columns=["node", "level", "common", "salt"]).assign(
+                part=np.concatenate(parts).view(np.int64))
+
+
+def _shared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per set and part, if another set has the part; they are sorted by
+    part and set. The ends of a partition stay too, as their part may go on in the
+    next one."""
+    held, like_before = None, True
+    for frame in frames:
+        frame = frame[["node", "level", "common", "part"]]
+        if held is not None:
+            frame = pd.concat([held, frame])
+        if not len(frame):
             continue
-        if last is None:
-            yield pd.DataFrame({"a": node[:1], "b": node[:1], "part": part[:1]})
-        else:
-            part, node = np.append(last[0], part), np.append(last[1], node)
-        new = np.append(True, part[1:] != part[:-1])
-        hub = node[np.flatnonzero(new)][np.cumsum(new) - 1]
-        yield pd.DataFrame({"a": node[~new], "b": hub[~new], "part": None})
-        last = part[-1:], hub[-1:]
-    if last is not None:
-        yield pd.DataFrame({"a": last[1], "b": last[1], "part": last[0]})
+        part, node = frame["part"].to_numpy(), frame["node"].to_numpy()
+        first = np.append(True, (part[1:] != part[:-1]) | (node[1:] != node[:-1]))
+        frame, part = frame[first], part[first]
+        same = part[1:] == part[:-1]
+        shared = np.append(like_before, same) | np.append(same, False)
+        yield frame[:-1][shared[:-1]]
+        held = frame[-1:]
+        like_before = bool(same[-1]) if len(same) else like_before
+    if held is not None:
+        yield held
 
 
 def _search(frames: Iterator[pd.DataFrame], words: int, percent: int) -> Iterator[pd.DataFrame]:
@@ -187,45 +215,54 @@ def _key() -> Column:
     return F.xxhash64(F.col("doc_id"), F.lit("/"), F.col("text"))
 
 
+def _candidate_groups(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """(node, component) of the sets that may link with another one.
+
+    A set that shares too few parts with all others together has no link. Without
+    these sets, passages that many texts quote do not chain unlike texts together.
+    """
+    spark = texts.sparkSession
+    path = work_dir(spark, "shared-parts")
+    (texts.select("key", "text")
+     .mapInPandas(partial(_part_rows, words=words, percent=percent), f"{_PART}, salt int")
+     .repartitionByRange("part", "salt").sortWithinPartitions("part", "node")
+     .mapInPandas(_shared, _PART).write.parquet(path))
+    shared = spark.read.parquet(path)
+    near = (shared.groupBy("node", "level").agg(F.count(F.lit(1)).alias("n"), F.max("common").alias("common"))
+            .where("n >= common").select("node", "level"))
+    shared = shared.join(near, ["node", "level"]).select("node", "part")
+    hubs = shared.groupBy("part").agg(F.min("node").alias("hub"))
+    return connected_components(shared.join(hubs, "part").where("node <> hub").select("node", "hub"))
+
+
 def similarity_classes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(key, doc_id, n_shingles, class) per row; linked rows share their class."""
     spark = docs.sparkSession
+    bound_batches(spark)
     texts = docs.select(_key().alias("key"), "doc_id", "text")
     path = work_dir(spark, "shingle-sets")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    texts.mapInPandas(partial(_signature_rows, words=words, percent=percent),
-                      f"n_shingles long, node long, parts array<bigint>, key long, doc_id {id_type}"
-                      ).write.parquet(path)
+    (texts.mapInPandas(partial(_set_rows, words=words),
+                       f"n_shingles long, node long, key long, doc_id {id_type}").write.parquet(path))
     sets = spark.read.parquet(path)
     nodes = sets.where("n_shingles > 0").groupBy("node").agg(
-        F.min("key").alias("key"), F.min_by("parts", "key").alias("parts"),
-        F.max("n_shingles").alias("n_shingles"))
-    # A part that many sets share spreads over partitions, by node.
-    pairs = (nodes.select("node", F.explode("parts").alias("part"))
-             .repartitionByRange("part", "node").sortWithinPartitions("part", "node")
-             .mapInPandas(_neighbours, "a long, b long, part long"))
-    ends_path = work_dir(spark, "shared-parts")
-    pairs.distinct().write.parquet(ends_path)
-    pairs = spark.read.parquet(ends_path)
-    ends = pairs.where("part is not null")
-    across = ends.join(ends.groupBy("part").agg(F.min("a").alias("hub")), "part").select("a", "hub")
-    groups = connected_components(pairs.where("part is null").select("a", "b").union(across)
-                                  .where("a <> b").toDF("a", "b"))
-
+        F.min("key").alias("key"), F.max("n_shingles").alias("n_shingles"))
+    groups = _candidate_groups(texts, words, percent)
     members = groups.withColumnRenamed("component", "group").join(
-        nodes.select("node", "key", "n_shingles"), "node")
+        nodes, "node")
     blocks = members.groupBy("group").agg(
         F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     tasks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.xxhash64(
         "group", F.least(own, other), F.greatest(own, other)))
     searched = members.join(blocks, "group").select("key", "node", F.explode(tasks).alias("task"))
-    links = (texts.select("key", "text").join(searched, "key")
+    # The groups grow with the corpus, so they are never broadcast.
+    links = (texts.select("key", "text").join(searched.hint("merge"), "key")
              .repartition("task").sortWithinPartitions("task", "node")
              .select("task", "node", "text")
              .mapInPandas(partial(_search, words=words, percent=percent), "a long, b long"))
     classes = connected_components(links.where("a <> b"))
-    return sets.drop("parts").join(classes, "node", "left").select(
+    return sets.join(classes, "node", "left").select(
         "key", "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce(
             "component", "node")).alias("class"))
 

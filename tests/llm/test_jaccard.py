@@ -45,6 +45,8 @@ def near_copies(rng, count):
             copy = list(base)
             for _ in range(rng.choice([0, 1, 2, 4, 8])):
                 copy[rng.randrange(len(copy))] = rng.choice(["new", "other", "Third"])
+            if rng.random() < 0.4:  # also much longer or shorter ones
+                copy += words(rng, rng.randrange(len(base) // 4 + 1))
             out.append(" ".join(copy))
     return out[:count]
 
@@ -73,6 +75,25 @@ def test_large_groups_are_searched_in_blocks(spark, monkeypatch):
     assert [rows[k].component_id for k in range(60)] == exact_components(exact_sets(texts, 3), 90)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_share_parts(percent):
+    """Of any two linked sets each has as many common parts as it is told."""
+    rng = np.random.default_rng(percent)
+    for _ in range(400):
+        size = int(rng.integers(1, 900))
+        small = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        more = int(rng.integers(0, size * (100 - percent) // percent + 1))
+        large = np.unique(np.append(small, rng.integers(0, 2**63, more, dtype=np.uint64)))
+        swap = (len(small) * 100 - percent * len(large)) // (100 + percent)
+        large = np.sort(np.append(large[swap:], rng.integers(0, 2**63, swap, dtype=np.uint64)))
+        both = len(np.intersect1d(small, large))
+        if 100 * both < percent * (len(small) + len(large) - both):
+            continue
+        a, b = jaccard.signatures(small, percent), jaccard.signatures(large, percent)
+        assert any(len(np.intersect1d(parts, others)) >= max(common, least)
+                   for common, parts in a for least, others in b)
+
+
 def test_skipping_search_equals_counting():
     rng = random.Random(8)
     sets = [np.unique([hash(s) & (2**63 - 1) for s in found]).astype(np.uint64)
