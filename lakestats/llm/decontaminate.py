@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from lakestats.llm.batches import bound_batches
 from lakestats.llm.words import as_bytes, running_hash, span_hash, window_hashes
 
 WINDOW = 12
@@ -141,6 +142,7 @@ def matched_items(benchmark: DataFrame, text: Column) -> Column:
     ``benchmark`` (item_id, text) is read in blocks of bounded size; each block
     is broadcast and joined with the windows of every text.
     """
+    bound_batches(benchmark.sparkSession)
     sc = benchmark.sparkSession.sparkContext
     blocks, items = [], []
     for row in benchmark.select("item_id", "text").toLocalIterator():

@@ -17,6 +17,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from lakestats.llm.batches import bound_batches
+
 BUCKETS = 1 << 15
 NGRAMS = (1, 2, 3)
 SLICE = 1 << 20
@@ -100,6 +102,7 @@ def predict(spark, model: LanguageModel, text: Column) -> Column:
 def cross_predicted(docs: DataFrame) -> DataFrame:
     """Learn on four fifths of the documents (by the checksum of their id) and
     predict all of them; ``held_out`` marks the fifth never learned from."""
+    bound_batches(docs.sparkSession)
     held_out = (F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0)
     model = LanguageModel.fit(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"),

@@ -24,6 +24,8 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
+from lakestats.llm.batches import bound_batches
+
 #: A template class spans at least so many pages, this share of the host's
 #: pages, and so many tokens.
 MIN_PAGES = 8
@@ -194,6 +196,7 @@ def _extract(html: pd.Series, template: pd.Series) -> pd.Series:
 
 def page_texts(pages: DataFrame) -> DataFrame:
     """Per page its main text and the length of it."""
+    bound_batches(pages.sparkSession)
     rows = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
     found = rows.join(templates(pages), "host", "left").select(
         "page_id", "url", F.pandas_udf(_extract, "string")("html", "template").alias("text"))

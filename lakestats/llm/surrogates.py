@@ -24,6 +24,8 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from lakestats.llm.batches import bound_batches
+
 GIVEN_NAMES = {
     "female": "Anna Maria Sophie Julia Laura Emma Clara Elena Lucia Carmen Marie Camille Alice "
               "Emily Sarah Jane Mary Linda Susan Karen Ingrid Petra Sabine Monika",
@@ -170,6 +172,7 @@ def collisions(docs: DataFrame, key: bytes) -> DataFrame:
 
 def surrogate_texts(docs: DataFrame, key: bytes) -> DataFrame:
     """Per document its text with surrogates and the number of mentions of each kind."""
+    bound_batches(docs.sparkSession)
     new = docs.select("doc_id", pseudonymised(F.col("text"), key).alias("new"))
     return new.select("doc_id", "new.text", *(
         F.size(F.filter("new.mentions", lambda m: m["kind"] == kind)).alias(f"n_{kind}")
@@ -179,6 +182,7 @@ def surrogate_texts(docs: DataFrame, key: bytes) -> DataFrame:
 def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
     """The documents with surrogates in ``text`` and all columns as they were;
     a length column ``n_chars`` follows the new text."""
+    bound_batches(docs.sparkSession)
     out = docs.withColumn("text", pseudonymised(F.col("text"), key)["text"])
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
         if "n_chars" in docs.columns else out

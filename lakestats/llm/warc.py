@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from lakestats.llm.batches import bound_batches
 from lakestats.session import work_dir
 
 #: Largest block of one record, and most records of one archive file: a file
@@ -94,6 +95,7 @@ def _digests(html: pd.Series) -> pd.Series:
 
 def write_archives(pages: DataFrame, path: str) -> None:
     """Write one record per row of ``pages`` (page_id, url, html) below ``path``."""
+    bound_batches(pages.sparkSession)
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     key = F.sha1(F.col("html").cast("binary"))
     # The response of a payload: equal payloads combine before the shuffle.
