@@ -28,11 +28,18 @@ def value_text(c: Column | str = "value") -> Column:
     return F.make_valid_utf8(_col(c).cast("string"))
 
 
+def _is_object(raw: Column) -> Column:
+    """True for valid UTF-8 text that is one JSON object and nothing else. The
+    JSON functions stop at the end of the first value; inside an array, whatever
+    follows it breaks the array or changes its length."""
+    whole = F.json_array_length(F.concat(F.lit("["), raw, F.lit(",0]"))) == 2
+    return F.coalesce(F.is_valid_utf8(raw) & F.json_object_keys(raw).isNotNull() & whole, F.lit(False))
+
+
 def _object_text(c: Column | str) -> Column:
     """The text when it is valid UTF-8 holding a JSON object, else null."""
     raw = _col(c).cast("string")
-    keys = F.json_object_keys(raw)
-    return F.when(F.is_valid_utf8(raw) & keys.isNotNull(), raw)
+    return F.when(_is_object(raw), raw)
 
 
 def parse_json_fields(c: Column | str, schema: T.StructType) -> Column:
@@ -59,9 +66,8 @@ def quarantine_reason(c: Column | str = "value") -> Column:
     """
     raw = _col(c).cast("string")
     keys = F.json_object_keys(raw)
-    valid = F.is_valid_utf8(raw) & keys.isNotNull()
     has_fields = F.arrays_overlap(keys, F.array(*[F.lit(n) for n in RESULT_FIELD_NAMES]))
     athlete_id = parse_stream_event(c).getField("athlete_id")
-    return (F.when(~F.coalesce(valid, F.lit(False)), F.lit("invalid_json"))
+    return (F.when(~_is_object(raw), F.lit("invalid_json"))
             .when(~has_fields, F.lit("no_result_fields"))
             .when(athlete_id.isNull(), F.lit("bad_athlete_id")))

@@ -6,6 +6,8 @@ column layout and is read as a file topic.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakestats.config import TopicSpec
@@ -15,6 +17,8 @@ from lakestats.session import work_dir
 from lakestats.sources.tables import read_table, table_path
 from lakestats.sources.topics import read_topic
 
+log = logging.getLogger(__name__)
+
 MESSAGES = "result_messages"
 INPUT_TOPIC = "athlete-results-in"
 
@@ -63,5 +67,6 @@ def publish_results_to_topic(spark: SparkSession, root: str) -> DataFrame:
     """Publish every results row as a JSON message (nulls written, 'nan'
     text as null) to a file topic and return the published key and value."""
     spec = TopicSpec("athlete-results", kind="files", path=work_dir(spark, "results-topic"))
-    publish_table(read_table(spark, root, "athlete_event_results"), spec)
+    sent = publish_table(read_table(spark, root, "athlete_event_results"), spec)
+    log.info("messages sent: %d", sent)
     return read_topic(spark, spec).select("key", "value")

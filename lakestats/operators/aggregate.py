@@ -33,11 +33,6 @@ def weighted_avg(value: Column | str, weight: Column | str = "pairs") -> Column:
     return F.sum(w * v.cast("double")) / F.sum(F.when(v.isNotNull(), w))
 
 
-def avg_by(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    """Plain ``avg`` per group (partial + final hash aggregation)."""
-    return df.groupBy(*keys).agg(*[F.avg(c).alias(f"avg_{c}") for c in cols])
-
-
 def complete_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     """Rows where all the given columns are non-null."""
     cond = F.lit(True)

@@ -68,6 +68,3 @@ def pair_counts(results: DataFrame, keys: list[str], bio: DataFrame,
                .groupBy("athlete_id", *keys).agg(F.count(F.lit(1)).alias("pairs")))
     side = bio.select("athlete_id", *bio_columns)
     return counted.join(side, "athlete_id", "inner")
-
-
-RESULT_SIDE = RESULT_COLUMNS

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestats.operators import skew
-
-log = logging.getLogger(__name__)
-
+from lakestats.operators.components import connected_components
 
 def _team_rows(results: DataFrame) -> DataFrame:
     return results.filter(F.col("is_team_sport"))
@@ -56,41 +52,20 @@ def teammate_pairs(results: DataFrame, salts: int = skew.DEFAULT_SALTS) -> DataF
                  F.min("edition_id").alias("first_edition_id")))
 
 
-def teammate_components(results: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Connected components of athletes linked by shared team results.
+def teammate_components(results: DataFrame) -> DataFrame:
+    """Connected components of athletes linked by shared team results, named
+    by their smallest athlete id.
 
-    Minimum-label propagation on the bipartite graph athlete - team result:
-    each round gives every result the smallest label of its members, every
-    athlete the smallest label of its results, and then lets every athlete
-    jump to its label's label (pointer jumping), so chains converge in
-    about log(diameter) rounds. Teammate pairs are never materialised, so a
-    very large team costs its member count, not its square. Lineage is cut
-    every round with ``checkpoint()`` (the session's checkpoint folder); the
-    loop stops when no label changes.
+    Every member of a team result is linked to its smallest one, so a very
+    large team costs its member count, not its square. The number of rounds
+    grows with the logarithm of the longest chain of teams.
     """
-    members = team_members(results).checkpoint()
+    members = team_members(results)
+    hubs = members.groupBy("result_id").agg(F.min("athlete_id").alias("hub"))
+    components = connected_components(
+        members.join(hubs, "result_id").filter("athlete_id <> hub").select("athlete_id", "hub"))
     labels = (members.select("athlete_id").distinct()
-              .withColumn("label", F.col("athlete_id")).checkpoint())
-    for round_no in range(max_rounds):
-        result_labels = (members.join(labels, "athlete_id")
-                         .groupBy("result_id").agg(F.min("label").alias("rlabel")))
-        proposed = (members.join(result_labels, "result_id")
-                    .groupBy("athlete_id").agg(F.min("rlabel").alias("proposed")))
-        stepped = (labels.join(proposed, "athlete_id", "left")
-                   .select("athlete_id", "label",
-                           F.least("label", F.coalesce("proposed", "label")).alias("step")))
-        hops = stepped.select(F.col("athlete_id").alias("via"), F.col("step").alias("hop"))
-        updated = (stepped.join(hops, stepped["step"] == hops["via"], "left")
-                   .select("athlete_id", "label",
-                           F.least("step", F.coalesce("hop", "step")).alias("new_label"))
-                   .checkpoint())
-        changed = updated.filter(F.col("new_label") < F.col("label")).limit(1).count()
-        labels = updated.select("athlete_id", F.col("new_label").alias("label"))
-        if changed == 0:
-            log.info("teammate components converged after %d rounds", round_no + 1)
-            break
-    else:
-        raise RuntimeError(f"teammate components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        "athlete_id", F.col("label").alias("component"), "size")
+              .join(components.withColumnRenamed("node", "athlete_id"), "athlete_id", "left")
+              .select("athlete_id", F.coalesce("component", "athlete_id").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("athlete_id", "component", "size")

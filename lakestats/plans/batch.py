@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 BATCH_TABLES = ("athlete_bio", "athlete_event_results")
 GOLD_TABLE = "avg_stats"
+# Medal texts with the most gold groups, as the gold step reports them.
+MEDALS_REPORTED = 20
 
 
 @dataclass
@@ -50,16 +52,19 @@ def _schema(df: DataFrame) -> list[tuple[str, str]]:
 
 def landing_to_bronze(spark: SparkSession, landing_root: str, lake_root: str,
                       tables: tuple[str, ...] = BATCH_TABLES, multiline: bool = True,
-                      report: StageReport | None = None) -> StageReport:
+                      report: StageReport | None = None,
+                      null_texts: dict[str, str] | None = None) -> StageReport:
     """Read ``<landing_root>/<table>`` CSV files (header, inferred types)
     and write them unchanged as bronze Parquet tables.
 
     ``multiline`` lets quoted fields hold line breaks (each file is then
     read by one task; landing files are written in bounded sizes).
+    ``null_texts`` names, per table, the text that stands for a null.
     """
     report = report or StageReport()
     for table in tables:
-        df = read_landing_csv(spark, f"{landing_root.rstrip('/')}/{table}", multiline=multiline)
+        df = read_landing_csv(spark, f"{landing_root.rstrip('/')}/{table}", multiline=multiline,
+                              null_text=(null_texts or {}).get(table, ""))
         df, obs = _count(df, f"landing_{table}")
         write_layer(df, lake_root, "bronze", table)
         report.counts[f"landing:{table}"] = obs.get["rows"]
@@ -128,6 +133,10 @@ def silver_to_gold(spark: SparkSession, lake_root: str,
     report.counts["complete"] = complete_obs.get["rows"]
     report.counts["gold"] = gold_obs.get["rows"]
     report.schemas[("gold", GOLD_TABLE)] = _schema(spark.read.parquet(path))
+    for row in (medal_distribution(spark.read.parquet(path))
+                .orderBy(F.desc("groups"), "medal").take(MEDALS_REPORTED)):
+        report.counts[f"gold:{row[0]}"] = row[1]
+        log.info("gold groups with medal %s: %d", row[0], row[1])
     log.info("gold: %d pairs joined, %d complete, %d groups", report.counts["joined"],
              report.counts["complete"], report.counts["gold"])
     return report
@@ -139,9 +148,10 @@ def medal_distribution(gold: DataFrame) -> DataFrame:
 
 
 def run_batch(spark: SparkSession, landing_root: str, lake_root: str,
-              tables: tuple[str, ...] = BATCH_TABLES) -> StageReport:
+              tables: tuple[str, ...] = BATCH_TABLES,
+              null_texts: dict[str, str] | None = None) -> StageReport:
     """Landing to bronze, bronze to silver, silver to gold, in order."""
-    report = landing_to_bronze(spark, landing_root, lake_root, tables)
+    report = landing_to_bronze(spark, landing_root, lake_root, tables, null_texts=null_texts)
     bronze_to_silver(spark, lake_root, tables, report)
     silver_to_gold(spark, lake_root, report)
     return report

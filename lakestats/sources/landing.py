@@ -33,14 +33,17 @@ CSV_FIELD_PATTERN = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,"]*+)'
 
 def read_landing_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
                      infer: bool = True, multiline: bool = False,
-                     recursive: bool = True) -> DataFrame:
+                     recursive: bool = True, null_text: str = "") -> DataFrame:
     """CSV files with a header under ``path`` (sub-folders included when
-    ``recursive``); types inferred unless a schema is given.
+    ``recursive``); types inferred unless a schema is given. Quotes inside a
+    quoted field are doubled. ``null_text`` is how the files write a null; with
+    another text than the empty one, empty fields stay empty text.
 
     Inference reads the data twice; pass a schema for large inputs.
     """
     reader = (spark.read.option("header", True).option("multiLine", multiline)
-              .option("recursiveFileLookup", recursive))
+              .option("recursiveFileLookup", recursive)
+              .option("escape", '"').option("nullValue", null_text))
     if schema is not None:
         reader = reader.schema(schema)
     else:

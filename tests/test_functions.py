@@ -13,6 +13,9 @@ from lakestats.functions import (birth_date, birth_place, birth_year, circa,
                                  clean_text, lenient_number, medal_kind,
                                  medal_label, nan_to_null, place, status,
                                  strict_number, tied, to_decimal_5_2)
+from lakestats.functions.messages import parse_stream_event, quarantine_reason
+from lakestats.operators.quality import field_completeness
+from lakestats.schemas import BIO_COLUMNS
 
 NINES = "9" * 44
 
@@ -155,3 +158,22 @@ def test_messages_omit_or_keep_nulls(spark):
     assert omitted == [{"sport": "Rowing", "avg_height": 1.5, "ok": True}]
     assert kept == [{"sport": "Rowing", "sex": None, "avg_height": 1.5, "ok": True}]
     assert list(kept[0]) == df.columns
+
+
+def test_only_one_whole_object_is_a_message(spark):
+    """Made-up messages with something after the object."""
+    good = '{"athlete_id": 1, "sport": "Judo"}'
+    texts = [good, f" {good} \n", f"{good} trailing", f"{good}{good}", f"{good},{good}", f"{good}],[{good}",
+             f"{good}]", f"[{good}]", "", "1"]
+    df = spark.createDataFrame([(k, bytearray(t.encode())) for k, t in enumerate(texts)], "id int, value binary")
+    got = {r.id: (r.why, r.sport) for r in df.select(
+        "id", quarantine_reason("value").alias("why"), parse_stream_event("value").sport.alias("sport")).collect()}
+    assert got == {k: (None, "Judo") if k < 2 else ("invalid_json", None) for k in range(len(texts))}
+
+
+def test_padded_nan_text_counts(spark):
+    row = dict.fromkeys(BIO_COLUMNS) | {"height": " " * 100 + "NaN", "athlete_id": 1}
+    df = spark.createDataFrame([tuple(row[c] for c in BIO_COLUMNS)],
+                               ", ".join(f"{c} {'long' if c == 'athlete_id' else 'string'}" for c in BIO_COLUMNS))
+    height = field_completeness(df).where("column_name = 'height'").first()
+    assert (height.nan_texts, height.unreadable) == (1, 0)

@@ -132,6 +132,16 @@ def test_teammate_components_long_chain(spark):
     assert got == {**{i: (1, 10) for i in range(1, 11)}, 20: (20, 2), 21: (20, 2), 30: (30, 1)}
 
 
+def test_teammate_components_awkward_chain(spark):
+    """Teams (2, 3), (3, 4), ... with the smallest id at the far end."""
+    chain = [*range(2, 401), 1]
+    rows = [(k, a, True, 1) for k, pair in enumerate(zip(chain, chain[1:])) for a in pair]
+    df = spark.createDataFrame(rows + [(999, 5000, True, 1)],
+                               "result_id long, athlete_id long, is_team_sport boolean, edition_id long")
+    got = {(r.component, r.size) for r in teams.teammate_components(df).collect()}
+    assert got == {(1, 400), (5000, 1)}
+
+
 def test_teammate_components_random_graph(spark):
     # Made-up random team results; components checked against union-find.
     import random
