@@ -62,13 +62,20 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     word[1:-1] |= _POINT[padded[1:-1]] & digit[:-2] & digit[2:]
     edges = np.flatnonzero(word[1:] != word[:-1]) + 1
     start, end = edges[::2], edges[1::2]
-    words = span_hash(running_hash(padded, lower=True), start, end)
-    first, second, before = padded[start], padded[start + 1], padded[start - 1]
+    # Accented Latin capitals are a lead byte and a second one below 0x9F.
+    accented = (padded[:-1] == 0xC3) & (padded[1:] < 0x9F)
+    upper = _UPPER[padded]
+    upper[:-1] |= accented
+    folded = padded.copy()
+    folded[1:][accented] += 32
+    words = span_hash(running_hash(folded, lower=True), start, end)
+    first, before = padded[start], padded[start - 1]
     number = _DIGIT[first]
     tokens = np.where(number, NUMBER, words)
-    # A capital (also an accented Latin one) right after a word of the same sentence.
-    capital = _UPPER[first] | ((first == 0xC3) & (second < 0x9F))
-    tokens[capital & ~_UPPER[second] & (before == 32) & word[start - 2]] = NAME
+    # A capital and small letters right after a word of the same sentence.
+    behind = start + 1 + (first == 0xC3)
+    capital = upper[start] & word[behind] & ~upper[behind]
+    tokens[capital & (before == 32) & word[start - 2]] = NAME
     near = np.searchsorted(_UNIT_HASHES, words).clip(max=len(_UNIT_HASHES) - 1)
     unit = _UNIT_HASHES[near] == words
     unit[1:] &= number[:-1]

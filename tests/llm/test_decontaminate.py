@@ -30,6 +30,13 @@ def test_templates(spark):
     assert not {r.doc_id for r in found} & {2, 3, 4, 5, 7}
 
 
+def test_upper_case_copies_are_found(spark):
+    item = "La. Éai éonle pour an éonqueê aivi ai, éenaitre éoiré anvitre è èenrer le, oueux ñ les paelle."
+    found = decontaminate.contamination_report(
+        table(spark, [f"ON!! {item.upper()}!! TH", prose(1)]), benchmark(spark, item)).collect()
+    assert [r.doc_id for r in found] == [0]
+
+
 def test_many_items_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "BLOCK_ITEMS", 3)
     items = [prose(k, 40) for k in range(100, 111)]
