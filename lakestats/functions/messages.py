@@ -2,9 +2,9 @@
 
 A message value is UTF-8 JSON. Only a top-level object yields fields; an
 array, a scalar, truncated text or invalid bytes yield nulls. Integer fields
-accept JSON integers only: a quoted "123" or a float 123.0 gives null for
-that field while the other fields survive (Spark's ``from_json`` in its
-default permissive mode).
+accept JSON integers only and text fields JSON strings only: a quoted "123", a
+float 123.0 or a number as sport gives null for that field, and the other
+fields survive.
 """
 
 from __future__ import annotations
@@ -43,8 +43,22 @@ def _object_text(c: Column | str) -> Column:
 
 
 def parse_json_fields(c: Column | str, schema: T.StructType) -> Column:
-    """Struct of the schema's fields; all null unless the value is an object."""
-    return F.from_json(_object_text(c), schema)
+    """Struct of the schema's fields; all null unless the value is an object.
+
+    Spark reads any JSON value as text, so text fields are read as variants,
+    which know their type.
+    """
+    def is_text(field: T.StructField) -> bool:
+        return isinstance(field.dataType, T.StringType)
+
+    # An explicit option keeps the optimizer from parsing once per field.
+    parsed = F.from_json(_object_text(c), T.StructType([
+        T.StructField(f.name, T.VariantType() if is_text(f) else f.dataType) for f in schema]),
+        {"mode": "PERMISSIVE"})
+    return F.struct(*(
+        (F.when(F.schema_of_variant(parsed[f.name]) == "STRING",
+                F.variant_get(parsed[f.name], "$", "string")) if is_text(f)
+         else parsed[f.name]).alias(f.name) for f in schema))
 
 
 def parse_stream_event(c: Column | str = "value") -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakestats.plans.landing_merge import current_bio, merge_landing_lines
 from lakestats.schemas import BIO_COLUMNS
 from lakestats.session import work_dir
+from lakestats.sinks.layers import write_layer
 from lakestats.sources.landing import (quarantined_records, records_from_lines,
                                        well_formed_records)
 from lakestats.sources.tables import read_table
@@ -19,8 +20,10 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landing_bio_records(spark: SparkSession, root: str) -> DataFrame:
-    """Well-formed biography records (ten fields), typed; the bronze table."""
-    return well_formed_records(_records(spark, root)).select(*BIO_COLUMNS)
+    """Well-formed biography records (ten fields), typed, written as the bronze
+    biography table."""
+    records = well_formed_records(_records(spark, root)).select(*BIO_COLUMNS)
+    return spark.read.parquet(write_layer(records, work_dir(spark, "lake"), "bronze", "athlete_bio"))
 
 
 def landing_bio_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -33,6 +36,6 @@ def bio_landing_upsert(spark: SparkSession, root: str) -> DataFrame:
     a rerun skips the files already merged."""
     path = work_dir(spark, "bio-current")
     lines = read_table(spark, root, LINES)
-    merge_landing_lines(spark, lines, path, version=0)
-    merge_landing_lines(spark, lines, path, version=1)
+    merge_landing_lines(spark, lines, path)
+    merge_landing_lines(spark, lines, path)
     return current_bio(spark, path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakestats.operators import sink_reports as ops
 from lakestats.schemas import STATS_KEYS
@@ -39,8 +40,12 @@ def sink_latest_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def stats_sink_upsert_by_key(spark: SparkSession, root: str) -> DataFrame:
     """The sink merged into a keyed table: one current row per primary key,
-    the latest written one."""
+    the latest written one. The older half of the history is loaded first, then
+    the newer half inserts new keys and replaces older rows."""
     sink = _sink(spark, root)
     table = KeyedTable(work_dir(spark, "stats-by-key"), tuple(STATS_KEYS), ("timestamp",))
-    table.merge(sink, 0)
+    middle = F.lit(sink.agg(F.percentile_approx("timestamp", 0.5)).first()[0])
+    newer = F.coalesce(F.col("timestamp") > middle, F.lit(False))
+    table.merge(sink.where(~newer), 0)
+    table.merge(sink.where(newer), 1)
     return table.current(spark).select(*sink.columns)

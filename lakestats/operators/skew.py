@@ -45,9 +45,10 @@ def hot_keys(df: DataFrame, key: str, min_share: float = DEFAULT_SHARE) -> DataF
 
 def salt_rows(df: DataFrame, key: str, hot: DataFrame, salts: int,
               by: list[str]) -> DataFrame:
-    """Add ``_salt``: a hash of ``by`` modulo ``salts`` for hot keys, else 0."""
+    """Add ``_salt``: a hash of ``by`` modulo ``salts`` for hot keys, else 0. Null
+    keys match nothing, so they are spread too, for outer joins."""
     flagged = df.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), key, "left")
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*by), F.lit(salts))).otherwise(F.lit(0))
+    salt = F.when(F.col("_hot") | F.col(key).isNull(), F.pmod(F.xxhash64(*by), F.lit(salts))).otherwise(F.lit(0))
     return flagged.withColumn(SALT, salt.cast("int")).drop("_hot")
 
 

@@ -27,6 +27,8 @@ BATCH_TABLES = ("athlete_bio", "athlete_event_results")
 GOLD_TABLE = "avg_stats"
 # Medal texts with the most gold groups, as the gold step reports them.
 MEDALS_REPORTED = 20
+# Column for the raw text of landing records that cannot be read.
+MALFORMED = "malformed_record"
 
 
 @dataclass
@@ -55,7 +57,8 @@ def landing_to_bronze(spark: SparkSession, landing_root: str, lake_root: str,
                       report: StageReport | None = None,
                       null_texts: dict[str, str] | None = None) -> StageReport:
     """Read ``<landing_root>/<table>`` CSV files (header, inferred types)
-    and write them unchanged as bronze Parquet tables.
+    and write them unchanged as bronze Parquet tables. Records with too few or
+    too many fields go to the quarantine layer, with their raw text.
 
     ``multiline`` lets quoted fields hold line breaks (each file is then
     read by one task; landing files are written in bounded sizes).
@@ -64,10 +67,17 @@ def landing_to_bronze(spark: SparkSession, landing_root: str, lake_root: str,
     report = report or StageReport()
     for table in tables:
         df = read_landing_csv(spark, f"{landing_root.rstrip('/')}/{table}", multiline=multiline,
-                              null_text=(null_texts or {}).get(table, ""))
-        df, obs = _count(df, f"landing_{table}")
+                              null_text=(null_texts or {}).get(table, ""), malformed=MALFORMED)
+        obs = Observation(f"landing_{table}")
+        sound = F.col(MALFORMED).isNull()
+        observed = df.observe(obs, F.count_if(sound).alias("rows"), F.count_if(~sound).alias("malformed"))
+        rejected, df = df.where(~sound), observed.where(sound).drop(MALFORMED)
         write_layer(df, lake_root, "bronze", table)
         report.counts[f"landing:{table}"] = obs.get["rows"]
+        report.counts[f"malformed:{table}"] = obs.get["malformed"]
+        if obs.get["malformed"]:
+            write_layer(rejected, lake_root, "quarantine", table)
+            log.warning("%s: %d malformed records set aside", table, obs.get["malformed"])
         report.schemas[("bronze", table)] = _schema(df)
         log.info("bronze %s: %d rows", table, report.counts[f"landing:{table}"])
     return report

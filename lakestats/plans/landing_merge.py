@@ -34,11 +34,14 @@ def merged_files(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def merge_landing_lines(spark: SparkSession, lines: DataFrame, path: str, version: int) -> int:
+def merge_landing_lines(spark: SparkSession, lines: DataFrame, path: str) -> int:
     """Merge the records of files not merged before; returns the number of
-    newly merged files."""
+    newly merged files. A merge that failed before its files were logged is
+    written again under the same version."""
     done = merged_files(spark, path)
+    version = 0
     if done is not None:
+        version = done.agg(F.max("version")).first()[0] + 1
         lines = lines.join(done.select("file_name"), "file_name", "left_anti")
     files = lines.select("file_name").distinct().checkpoint()
     new_files = files.count()

@@ -1,19 +1,22 @@
 """Keyed folder tables: merge (upsert) by key without a table format.
 
-A keyed table is a Parquet folder of *versions* (``version=<n>``). Each
-merge writes the incoming rows as one new version, replacing that version
-if it is written again (a replayed micro-batch or a rerun of the same
-merge), so merges are idempotent. The current table is the latest row per
-key over all versions, by the table's order columns; ``current`` computes
-it with a partial ``max_by`` aggregate, and ``compact`` rewrites the
-current rows as a single version when the log grows.
-
-Only the changed rows are written per merge, so a micro-batch costs its
-own size, not the table's.
+Each merge writes the incoming rows as one Parquet partition, named by its
+writer (a stream's checkpoint, say) and version (the micro-batch). Writing it
+again replaces it, so replayed micro-batches and rerun merges are idempotent,
+and a stream with a new checkpoint never touches the rows of an older one. The
+current table is the latest row per key: by the table's order columns, then by
+the time of the merge.
+
+Only the changed rows are written per merge. ``compact`` writes the current
+rows as a new generation; readers and later merges use the newest generation
+only, so reads stop growing with the number of merges. Former generations stay
+on disk for the store's retention rules to remove.
 """
 
 from __future__ import annotations
 
+import re
+import time
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -22,46 +25,57 @@ from pyspark.sql import functions as F
 
 from lakestats.operators.sink_reports import latest_per_key
 
-VERSION = "version"
+GENERATION, WRITER, VERSION, MERGED_AT = "generation", "writer", "version", "merged_at"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A folder table keyed by ``keys``; the row with the greatest
-    ``order`` values wins."""
+    ``order`` values wins, then the one merged last."""
 
     path: str
     keys: tuple[str, ...]
-    order: tuple[str, ...]
-
-    def merge(self, rows: DataFrame, version: int) -> None:
-        """Write ``rows`` as ``version`` (replacing an earlier write of it)."""
-        (rows.withColumn(VERSION, F.lit(version).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(VERSION).parquet(self.path))
+    order: tuple[str, ...] = ()
 
-    def log(self, spark: SparkSession) -> DataFrame | None:
-        """All written rows with their version, or None before any merge."""
+    def _read(self, spark: SparkSession) -> tuple[int, DataFrame | None]:
+        """The newest generation and its rows."""
         try:
-            return spark.read.parquet(self.path)
+            rows = spark.read.parquet(self.path)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
+                return 0, None
             raise
+        newest = max((int(n) for file in rows.inputFiles()
+                      for n in re.findall(rf"/{GENERATION}=(\d+)/", file)), default=0)
+        return newest, rows.where(F.col(GENERATION) == newest).drop(GENERATION)
+
+    def _write(self, rows: DataFrame, generation: int, writer: str, version: int) -> None:
+        (rows.withColumn(MERGED_AT, F.lit(time.time_ns()))
+         .withColumn(GENERATION, F.lit(generation)).withColumn(WRITER, F.lit(f"by-{writer}"))
+         .withColumn(VERSION, F.lit(version).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(GENERATION, WRITER, VERSION).parquet(self.path))
+
+    def merge(self, rows: DataFrame, version: int, writer: str = "merge") -> None:
+        """Write ``rows`` as ``version`` of ``writer`` (replacing an earlier write of it)."""
+        self._write(rows, self._read(rows.sparkSession)[0], writer, version)
+
+    def log(self, spark: SparkSession) -> DataFrame | None:
+        """All rows written since the last compaction, with writer, version and
+        time of the merge, or None before any merge."""
+        return self._read(spark)[1]
 
     def current(self, spark: SparkSession) -> DataFrame | None:
-        """The latest row per key (version column dropped)."""
+        """The latest row per key."""
         log = self.log(spark)
         if log is None:
             return None
-        latest = latest_per_key(log, list(self.keys), list(self.order) + [VERSION])
-        return latest.drop(VERSION)
+        latest = latest_per_key(log, list(self.keys), [*self.order, MERGED_AT, VERSION])
+        return latest.drop(MERGED_AT, WRITER, VERSION)
 
-    def compact(self, spark: SparkSession, version: int) -> None:
-        """Rewrite the current rows as one version; older versions are
-        superseded (they stay readable until a file-level cleanup)."""
+    def compact(self, spark: SparkSession) -> None:
+        """Start a new generation with the current rows. Run it while no merge
+        is under way: a merge into the former generation would be lost."""
         current = self.current(spark)
         if current is not None:
-            # Materialise in the shared checkpoint folder first: the merge
-            # writes into the folder the rows are read from.
-            self.merge(current.checkpoint(), version)
+            self._write(current, self._read(spark)[0] + 1, "compaction", 0)

@@ -33,11 +33,13 @@ CSV_FIELD_PATTERN = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,"]*+)'
 
 def read_landing_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
                      infer: bool = True, multiline: bool = False,
-                     recursive: bool = True, null_text: str = "") -> DataFrame:
+                     recursive: bool = True, null_text: str = "",
+                     malformed: str | None = None) -> DataFrame:
     """CSV files with a header under ``path`` (sub-folders included when
     ``recursive``); types inferred unless a schema is given. Quotes inside a
     quoted field are doubled. ``null_text`` is how the files write a null; with
-    another text than the empty one, empty fields stay empty text.
+    another text than the empty one, empty fields stay empty text. ``malformed``
+    names a further column for the raw text of records whose fields don't fit.
 
     Inference reads the data twice; pass a schema for large inputs.
     """
@@ -48,6 +50,10 @@ def read_landing_csv(spark: SparkSession, path: str, schema: T.StructType | None
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", infer)
+    if malformed:
+        fields = schema or reader.csv(path).schema
+        reader = (reader.option("columnNameOfCorruptRecord", malformed)
+                  .schema(T.StructType([*fields, T.StructField(malformed, T.StringType())])))
     return reader.csv(path)
 
 

@@ -48,6 +48,8 @@ def stream_topic(spark: SparkSession, spec: TopicSpec) -> DataFrame:
         if spec.max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(spec.max_offsets_per_trigger))
         return reader.load()
+    if spec.max_offsets_per_trigger:
+        raise ValueError("a file topic is capped by files, not offsets, per trigger")
     location, base = _file_location(spec.path)
     reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
     if base:

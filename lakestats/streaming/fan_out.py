@@ -15,6 +15,7 @@ go on, which loses that batch in the failed sinks.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -37,10 +38,16 @@ def topic_sink(spec: TopicSpec, keep_nulls: bool = False) -> Sink:
     return write
 
 
-def keyed_sink(table: KeyedTable) -> Sink:
-    """Merge the rows into a keyed folder table as version ``batch_id``."""
+def writer_of(checkpoint: str) -> str:
+    """The name under which the stream of a checkpoint merges its batches."""
+    return hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+
+
+def keyed_sink(table: KeyedTable, checkpoint: str) -> Sink:
+    """Merge the rows into a keyed folder table as version ``batch_id`` of the
+    stream that ``checkpoint`` belongs to."""
     def write(df: DataFrame, batch_id: int) -> None:
-        table.merge(df, batch_id)
+        table.merge(df, batch_id, writer_of(checkpoint))
     return write
 
 

@@ -93,8 +93,8 @@ def test_records_across_blocks(spark, monkeypatch):
 def test_upsert_keeps_last_record_and_skips_merged_files(spark, sf001):
     lines = read_table(spark, sf001, "bio_landing_lines")
     path = tempfile.mkdtemp(prefix="upsert-")
-    assert merge_landing_lines(spark, lines, path, version=0) > 0
-    assert merge_landing_lines(spark, lines, path, version=1) == 0
+    assert merge_landing_lines(spark, lines, path) > 0
+    assert merge_landing_lines(spark, lines, path) == 0
     merged = {r["athlete_id"]: tuple(r) for r in current_bio(spark, path).collect()}
     raw = [tuple(r) for r in lines.collect()]
     last = {}
@@ -111,9 +111,9 @@ def test_upsert_file_by_file_equals_all_at_once(spark):
             ("b.csv", 1, header), ("b.csv", 2, "7,New,Male,,,,,,,")]
     lines = spark.createDataFrame(rows, "file_name string, line_number long, line string")
     together, apart = tempfile.mkdtemp(), tempfile.mkdtemp()
-    merge_landing_lines(spark, lines, together, 0)
-    merge_landing_lines(spark, lines.filter("file_name = 'b.csv'"), apart, 0)
-    merge_landing_lines(spark, lines.filter("file_name = 'a.csv'"), apart, 1)
+    merge_landing_lines(spark, lines, together)
+    merge_landing_lines(spark, lines.filter("file_name = 'b.csv'"), apart)
+    merge_landing_lines(spark, lines.filter("file_name = 'a.csv'"), apart)
     a = sorted(tuple(r) for r in current_bio(spark, together).collect())
     b = sorted(tuple(r) for r in current_bio(spark, apart).collect())
     assert a == b and [r[1] for r in a] == ["New", "Keep"]
