@@ -28,15 +28,19 @@ def value_text(c: Column | str = "value") -> Column:
     return F.make_valid_utf8(_col(c).cast("string"))
 
 
-def _is_object(raw: Column) -> Column:
-    """True for valid UTF-8 text that is one JSON object and nothing else. The
+def is_whole_json(raw: Column) -> Column:
+    """True for valid UTF-8 text that is one JSON value and nothing else. The
     JSON functions stop at the end of the first value; inside an array, whatever
     follows it breaks the array or changes its length."""
     whole = F.json_array_length(F.concat(F.lit("["), raw, F.lit(",0]"))) == 2
-    return F.coalesce(F.is_valid_utf8(raw) & F.json_object_keys(raw).isNotNull() & whole, F.lit(False))
+    return F.coalesce(F.is_valid_utf8(raw) & whole, F.lit(False))
+
+
+def _is_object(raw: Column) -> Column:
+    return is_whole_json(raw) & F.json_object_keys(raw).isNotNull()
 
 
-def _object_text(c: Column | str) -> Column:
+def object_text(c: Column | str) -> Column:
     """The text when it is valid UTF-8 holding a JSON object, else null."""
     raw = _col(c).cast("string")
     return F.when(_is_object(raw), raw)
@@ -52,7 +56,7 @@ def parse_json_fields(c: Column | str, schema: T.StructType) -> Column:
         return isinstance(field.dataType, T.StringType)
 
     # An explicit option keeps the optimizer from parsing once per field.
-    parsed = F.from_json(_object_text(c), T.StructType([
+    parsed = F.from_json(object_text(c), T.StructType([
         T.StructField(f.name, T.VariantType() if is_text(f) else f.dataType) for f in schema]),
         {"mode": "PERMISSIVE"})
     return F.struct(*(

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakestats.plans.landing_merge import current_bio, merge_landing_lines
+from lakestats.plans.landing_merge import bio_history, current_bio, merge_history, \
+    merge_landing_lines
 from lakestats.schemas import BIO_COLUMNS
 from lakestats.session import work_dir
 from lakestats.sinks.layers import write_layer
@@ -39,3 +40,13 @@ def bio_landing_upsert(spark: SparkSession, root: str) -> DataFrame:
     merge_landing_lines(spark, lines, path)
     merge_landing_lines(spark, lines, path)
     return current_bio(spark, path)
+
+
+def bio_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each biography in the landing files, with the records that
+    started and ended it; a rerun skips the files already merged."""
+    path = work_dir(spark, "bio-history")
+    lines = read_table(spark, root, LINES)
+    merge_history(spark, lines, path)
+    merge_history(spark, lines, path)
+    return bio_history(spark, path)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakestats.config import TopicSpec
 from lakestats.operators import messages as ops
+from lakestats.operators.as_of import stats_as_of
+from lakestats.plans.backfill import publish_missing, repaired_messages, replay_repaired
 from lakestats.plans.feeder import publish_table
 from lakestats.session import work_dir
 from lakestats.sources.tables import read_table, table_path
@@ -70,3 +72,28 @@ def publish_results_to_topic(spark: SparkSession, root: str) -> DataFrame:
     sent = publish_table(read_table(spark, root, "athlete_event_results"), spec)
     log.info("messages sent: %d", sent)
     return read_topic(spark, spec).select("key", "value")
+
+
+def results_topic_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Finish an interrupted load: publish the result rows that no message of the
+    topic carries, and return them."""
+    spec = TopicSpec("athlete-results", kind="files", path=work_dir(spark, "backfill-topic"))
+    return publish_missing(read_table(spark, root, "athlete_event_results"), _messages(spark, root),
+                           spec, work_dir(spark, "missing-rows"))
+
+
+def replay_repaired_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Send unusable messages whose athlete id can be read once more, repaired; a
+    second run sends nothing."""
+    spec = TopicSpec(INPUT_TOPIC, kind="files", path=work_dir(spark, "repaired-topic"))
+    sent = work_dir(spark, "repaired-messages")
+    if not replay_repaired(_messages(spark, root), spec, sent):
+        return repaired_messages(_messages(spark, root)).where("athlete_id is not null")
+    replay_repaired(_messages(spark, root), spec, sent)
+    return spark.read.parquet(sent).drop("run")
+
+
+def stats_as_of_message(spark: SparkSession, root: str) -> DataFrame:
+    """Every message with the written statistics in force when it was produced."""
+    return stats_as_of(_messages(spark, root), read_table(spark, root, "enriched_athlete_stats"),
+                       read_table(spark, root, "athlete_bio"))

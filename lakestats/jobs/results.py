@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakestats.functions import nan_to_null_columns, place, status, tied
-from lakestats.operators import (aggregate, approx, athletes, body, editions, enrich,
+from lakestats.operators import (aggregate, approx, athletes, body, chances, editions, enrich,
                                  medals, quality, teams)
+from lakestats.operators.recovered_ids import with_recovered_ids
 from lakestats.operators.silver import to_silver
+from lakestats.session import checkpoint_root
 from lakestats.sources.tables import read_table
 
 RESULTS = "athlete_event_results"
@@ -173,3 +175,14 @@ def batch_stream_avg_divergence(spark: SparkSession, root: str) -> DataFrame:
     results, bio = _results(spark, root), _bio(spark, root)
     gold = aggregate.gold_avg_stats(to_silver(results), to_silver(bio)).drop("timestamp")
     return aggregate.semantics_divergence(gold, aggregate.stream_semantics_avg(results, bio))
+
+
+def results_with_recovered_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Result rows with missing athlete ids filled in by name and country."""
+    return with_recovered_ids(_results(spark, root), _bio(spark, root))
+
+
+def medal_chances(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of a medal and fair odds per entry of the latest edition."""
+    checkpoint_root(spark)
+    return chances.medal_chances(_results(spark, root), _bio(spark, root))

@@ -11,8 +11,10 @@ already merged.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakestats.operators.sink_reports import latest_per_key
@@ -34,10 +36,10 @@ def merged_files(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def merge_landing_lines(spark: SparkSession, lines: DataFrame, path: str) -> int:
-    """Merge the records of files not merged before; returns the number of
-    newly merged files. A merge that failed before its files were logged is
-    written again under the same version."""
+def _merge_new_files(spark: SparkSession, lines: DataFrame, path: str, table: KeyedTable,
+                     reduce: Callable[[DataFrame], DataFrame]) -> int:
+    """Merge the records of files not merged before; returns their number. A merge
+    that failed before its files were logged is written again under the same version."""
     done = merged_files(spark, path)
     version = 0
     if done is not None:
@@ -47,15 +49,42 @@ def merge_landing_lines(spark: SparkSession, lines: DataFrame, path: str) -> int
     new_files = files.count()
     if new_files == 0:
         return 0
-    records = well_formed_records(records_from_lines(lines))
-    table = bio_table(path)
-    # One row per id from this merge before it joins the table.
-    table.merge(latest_per_key(records, ["athlete_id"], ["file_name", "first_line"]), version)
+    table.merge(reduce(well_formed_records(records_from_lines(lines))), version)
     files.withColumn("version", F.lit(version)).write.mode("append").parquet(
         f"{path}/merged_files")
     return new_files
 
 
+def merge_landing_lines(spark: SparkSession, lines: DataFrame, path: str) -> int:
+    """Merge new files into the current table, reduced to one row per id first."""
+    return _merge_new_files(spark, lines, path, bio_table(path), lambda records: latest_per_key(
+        records, ["athlete_id"], ["file_name", "first_line"]))
+
+
 def current_bio(spark: SparkSession, path: str) -> DataFrame:
     """The merged table: one row per athlete id, all ten columns."""
     return bio_table(path).current(spark).select(*BIO_COLUMNS)
+
+
+def record_table(path: str) -> KeyedTable:
+    return KeyedTable(f"{path}/records", ("file_name", "first_line"))
+
+
+def merge_history(spark: SparkSession, lines: DataFrame, path: str) -> int:
+    """Merge new files into the history, which keeps every record by position, so
+    that files may come in any order."""
+    return _merge_new_files(spark, lines, path, record_table(path), lambda records: records)
+
+
+def bio_history(spark: SparkSession, path: str) -> DataFrame:
+    """The versions of each biography: a record that differs from the one before
+    it starts a new version, which ends where the next one starts."""
+    w = Window.partitionBy("athlete_id").orderBy("file_name", "first_line")
+    values = F.struct(*BIO_COLUMNS[1:])
+    starts = (record_table(path).current(spark)
+              .select("*", F.row_number().over(w).alias("n"), F.lag(values).over(w).alias("before"))
+              .where((F.col("n") == 1) | ~values.eqNullSafe(F.col("before"))))
+    return starts.select(
+        "athlete_id", F.row_number().over(w).alias("version"), *BIO_COLUMNS[1:],
+        F.col("file_name").alias("from_file"), F.col("first_line").alias("from_line"),
+        F.lead("file_name").over(w).alias("to_file"), F.lead("first_line").over(w).alias("to_line"))
