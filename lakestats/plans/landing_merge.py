@@ -37,9 +37,11 @@ def merged_files(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _merge_new_files(spark: SparkSession, lines: DataFrame, path: str, table: KeyedTable,
-                     reduce: Callable[[DataFrame], DataFrame]) -> int:
-    """Merge the records of files not merged before; returns their number. A merge
-    that failed before its files were logged is written again under the same version."""
+                     reduce: Callable[[DataFrame], DataFrame],
+                     merged: Callable[[DataFrame, int], None] | None = None) -> int:
+    """Merge the records of files not merged before; returns the number of files.
+    ``merged`` gets the records of this merge and its version before the files are
+    logged; a merge that failed until then is done again under the same version."""
     done = merged_files(spark, path)
     version = 0
     if done is not None:
@@ -50,20 +52,25 @@ def _merge_new_files(spark: SparkSession, lines: DataFrame, path: str, table: Ke
     if new_files == 0:
         return 0
     table.merge(reduce(well_formed_records(records_from_lines(lines))), version)
+    if merged:
+        merged(table.log(spark).where(F.col("version") == version), version)
     files.withColumn("version", F.lit(version)).write.mode("append").parquet(
         f"{path}/merged_files")
     return new_files
 
 
-def merge_landing_lines(spark: SparkSession, lines: DataFrame, path: str) -> int:
-    """Merge new files into the current table, reduced to one row per id first."""
+def merge_landing_lines(spark: SparkSession, lines: DataFrame, path: str,
+                        merged: Callable[[DataFrame, int], None] | None = None) -> int:
+    """Merge new files into the current table, reduced to one row per id first;
+    ``merged`` may follow up on the merged rows."""
     return _merge_new_files(spark, lines, path, bio_table(path), lambda records: latest_per_key(
-        records, ["athlete_id"], ["file_name", "first_line"]))
+        records, ["athlete_id"], ["file_name", "first_line"]), merged)
 
 
-def current_bio(spark: SparkSession, path: str) -> DataFrame:
-    """The merged table: one row per athlete id, all ten columns."""
-    return bio_table(path).current(spark).select(*BIO_COLUMNS)
+def current_bio(spark: SparkSession, path: str) -> DataFrame | None:
+    """The merged table: one row per athlete id, all ten columns; None before any merge."""
+    current = bio_table(path).current(spark)
+    return None if current is None else current.select(*BIO_COLUMNS)
 
 
 def record_table(path: str) -> KeyedTable:
