@@ -8,9 +8,13 @@ schemas observed while writing it).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakestats.operators.silver import to_silver
 from lakestats.plans import batch as plans
+from lakestats.plans.refresh import deliver
+from lakestats.sinks.layers import write_layer
 from lakestats.session import work_dir
 from lakestats.sources.layers import layer_path
 from lakestats.sources.tables import read_table
@@ -94,3 +98,24 @@ def layer_schema_report(spark: SparkSession, root: str) -> DataFrame:
                            T.StructField("column_name", T.StringType()),
                            T.StructField("data_type", T.StringType())])
     return spark.createDataFrame(rows, schema)
+
+
+#: Deliveries into which the editions are split.
+DELIVERIES = 3
+
+
+def lake_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Gold averages brought up to date delivery by delivery, in the order of the
+    editions; rows without an edition come with the first one."""
+    lake = work_dir(spark, "refresh")
+    bio = spark.read.parquet(write_layer(to_silver(read_table(spark, root, "athlete_bio")),
+                                         lake, "silver", "athlete_bio"))
+    results = read_table(spark, root, "athlete_event_results")
+    ranked = results.select("edition_id").dropna().distinct()
+    cuts = ranked.agg(F.percentile("edition_id", [k / DELIVERIES for k in range(1, DELIVERIES)])).first()[0]
+    part = F.lit(0)
+    for cut in cuts or []:
+        part = part + F.coalesce(F.col("edition_id") > cut, F.lit(False)).cast("int")
+    for k in range(DELIVERIES):
+        gold = deliver(spark, lake, results.where(part == k), bio)
+    return gold

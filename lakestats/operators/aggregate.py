@@ -41,13 +41,15 @@ def complete_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.filter(cond)
 
 
-def gold_pairs(silver_results: DataFrame, silver_bio: DataFrame) -> DataFrame:
+def gold_pairs(silver_results: DataFrame, silver_bio: DataFrame,
+               by: list[str] | None = None) -> DataFrame:
     """Collapsed pairs of the gold step: results keys, biography sex and
-    lenient measures, ``pairs`` = matching result rows."""
+    lenient measures, ``pairs`` = matching result rows. ``by`` names further
+    columns of the results to keep apart."""
     bio = silver_bio.select("athlete_id", "sex",
                             lenient_number("height").alias("height"),
                             lenient_number("weight").alias("weight"))
-    return pair_counts(silver_results, ["sport", "medal", "country_noc"], bio,
+    return pair_counts(silver_results, [*(by or []), "sport", "medal", "country_noc"], bio,
                        ["sex", "height", "weight"])
 
 
