@@ -2,19 +2,25 @@
 
 Numbers, units after a number and capitalised names inside a sentence become
 typed placeholders, so a question asked again with other values keeps its
-template. Windows of template tokens are hash-joined with those of the
-benchmark; along one alignment of an item with a text the slots must be
-consistent: an original value always turns into the same new value.
+template; a run of names or of numbers is one placeholder. Windows of template
+tokens and windows of the plain words, without regard to case, are looked up
+among those of the benchmark. What they cover of one item close together in a
+text is added up, so words put in or left out in between do not hide it. The
+slots must be consistent there: an original value always turns into the same
+new value.
+
+A window of mostly placeholders says nothing by its template and counts only
+with its own words. An item of fewer than eight words must be there without a
+word put in between; one under ``MIN_TOKENS`` words is left out.
 
 Null and empty texts match nothing, repeated rows match each on their own, and
-items repeated in the benchmark are matched each. An item shorter than a
-window is one window of its own length; under ``MIN_TOKENS`` tokens it says too
-little to be recognised and is left out.
+items repeated in the benchmark are matched each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,12 +29,18 @@ from pyspark.sql import Column, DataFrame, functions as F
 from lakestats.llm.batches import bound_batches
 from lakestats.llm.words import as_bytes, running_hash, span_hash, window_hashes
 
-WINDOW = 12
 MIN_TOKENS = 5
-#: Share of an item's windows that one alignment must cover.
+#: Words in a window, by the least length of the item; shorter ones are one window.
+WINDOWS = ((24, 12), (12, 6), (8, 4))
+#: Share of an item's words that must be covered, and the least number of them.
 COVERAGE = 0.5
+LEAST_WORDS = 8
+#: So many words of an item as they are count whatever their share.
+LONG_QUOTE = 20
 #: Items in one broadcast; a larger benchmark takes several of them.
 BLOCK_ITEMS = 20_000
+#: First bits of a hash by which most windows are ruled out without a search.
+_BITS = 20
 
 UNITS = ("mm cm m km in ft yd mi mg g kg lb oz t ml l s min h hr ms day days week weeks month "
          "months year years hour hours minute minutes second seconds dollar dollars euro euros "
@@ -37,10 +49,8 @@ NUMBER, UNIT, NAME = (np.uint64(k) for k in (1, 2, 3))
 
 _DIGIT = np.zeros(256, bool)
 _DIGIT[48:58] = True
-_UPPER = np.zeros(256, bool)
-_UPPER[65:91] = True
-_WORD = _DIGIT | _UPPER
-_WORD[97:123] = _WORD[128:] = True
+_WORD = _DIGIT.copy()
+_WORD[65:91] = _WORD[97:123] = _WORD[128:] = True
 _POINT = np.zeros(256, bool)
 _POINT[[44, 46, 58, 47]] = True  # inside a number: , . : /
 
@@ -53,27 +63,37 @@ def _literal(word: str) -> int:
 _UNIT_HASHES = np.sort(np.array([_literal(u) for u in UNITS.split()], np.uint64))
 
 
-def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Template tokens of a text, and the hashes of the words they stand for."""
+class Template(NamedTuple):
+    """A text as word hashes and as template tokens."""
+
+    words: np.ndarray
+    tokens: np.ndarray
+    first: np.ndarray  # first word of each token, and the number of words
+    values: np.ndarray  # hash of all the words of each token
+
+
+def template(text: str | None) -> Template:
     data = as_bytes(text)
     padded = np.concatenate([[32, 32], data, [32, 32]]).astype(np.uint8)
+    folded = padded.copy()
+    # Accented Latin capitals are a lead byte and a second one below 0x9F.
+    folded[1:][(padded[:-1] == 0xC3) & (padded[1:] < 0x9F)] += 32
+    folded[(padded >= 65) & (padded <= 90)] += 32
     digit = _DIGIT[padded]
     word = _WORD[padded]
     word[1:-1] |= _POINT[padded[1:-1]] & digit[:-2] & digit[2:]
     edges = np.flatnonzero(word[1:] != word[:-1]) + 1
     start, end = edges[::2], edges[1::2]
-    # Accented Latin capitals are a lead byte and a second one below 0x9F.
-    accented = (padded[:-1] == 0xC3) & (padded[1:] < 0x9F)
-    upper = _UPPER[padded]
-    upper[:-1] |= accented
-    folded = padded.copy()
-    folded[1:][accented] += 32
-    words = span_hash(running_hash(folded, lower=True), start, end)
+    upper = padded != folded
+    upper[:-1] |= (padded[:-1] >= 0xC0) & upper[1:]
+    words = span_hash(running_hash(folded), start, end)
+    if not len(words):
+        return Template(words, words, np.zeros(1, int), words)
     first, before = padded[start], padded[start - 1]
     number = _DIGIT[first]
     tokens = np.where(number, NUMBER, words)
     # A capital and small letters right after a word of the same sentence.
-    behind = start + 1 + (first == 0xC3)
+    behind = start + 1 + (first >= 0xC0) + (first >= 0xE0)
     capital = upper[start] & word[behind] & ~upper[behind]
     tokens[capital & (before == 32) & word[start - 2]] = NAME
     near = np.searchsorted(_UNIT_HASHES, words).clip(max=len(_UNIT_HASHES) - 1)
@@ -81,64 +101,121 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     unit[1:] &= number[:-1]
     unit[:1] = False
     tokens[unit] = UNIT
-    return tokens, words
+    again = (tokens[1:] == tokens[:-1]) & ((tokens[1:] == NAME) | (tokens[1:] == NUMBER))
+    at = np.flatnonzero(np.concatenate([[True], ~again]))
+    ends = np.append(at, len(words))
+    place = np.arange(len(words)) - np.repeat(at, np.diff(ends))
+    values = np.add.reduceat(words * (2 * place + 1).astype(np.uint64), at)
+    return Template(words, tokens[at], ends, values)
+
+
+def _window(length: int) -> int:
+    return next((size for least, size in WINDOWS if length >= least), length)
 
 
 class Benchmark:
-    """Template windows of a block of items, by window length and sorted hash."""
+    """Windows of a block of items, by form (template or words), length and sorted hash."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        rows: dict[int, list[tuple]] = {}
-        self.ids, self.words, self.windows = [], [], []
+        rows: dict[tuple[bool, int], list[tuple]] = {}
+        self.ids, self.values, self.first = [], [], []
+        sizes = []
         for item_id, text in items:
-            tokens, words = template(text)
-            if len(tokens) < MIN_TOKENS:
+            t = template(text)
+            if len(t.words) < MIN_TOKENS:
                 continue
-            size = min(WINDOW, len(tokens))
-            told = np.convolve(tokens > 3, np.ones(size, int), "valid") * 2 >= size
-            at = np.flatnonzero(told)
-            rows.setdefault(size, []).append(
-                (window_hashes(tokens, size)[at], np.full(len(at), len(self.ids)), at))
+            k = len(self.ids)
+            size = _window(len(t.words))
+            hashes = window_hashes(t.words, size)
+            rows.setdefault((False, size), []).append(
+                (hashes, np.full(len(hashes), k), np.arange(len(hashes))))
+            if len(t.tokens) >= MIN_TOKENS:
+                size = _window(len(t.tokens))
+                told = np.convolve(t.tokens > 3, np.ones(size, int), "valid") * 2 >= size
+                at = np.flatnonzero(told)
+                rows.setdefault((True, size), []).append(
+                    (window_hashes(t.tokens, size)[at], np.full(len(at), k), at))
             self.ids.append(item_id)
-            self.words.append(words)
-            self.windows.append(len(at))
+            self.values.append(t.values)
+            self.first.append(t.first)
+            sizes.append(len(t.words))
+        self.sizes = np.array(sizes, int)
         self.tables = {}
-        for size, parts in rows.items():
+        for form, parts in rows.items():
             hashes, item, at = map(np.concatenate, zip(*parts))
             order = hashes.argsort(kind="stable")
-            self.tables[size] = hashes[order], item[order], at[order]
+            if len(order):
+                seen = np.zeros(1 << _BITS, bool)
+                seen[hashes >> np.uint64(64 - _BITS)] = True
+                self.tables[form] = hashes[order], item[order], at[order], seen
 
-    def matches(self, text: str | None) -> list[tuple[int, int, float, bool]]:
-        """Item id, windows, covered share and whether values differ, per matched item."""
-        tokens, words = template(text)
-        best: dict[int, tuple] = {}
-        for size, (hashes, items, places) in self.tables.items():
-            windows = window_hashes(tokens, size)
-            if not len(windows) or not len(hashes):
-                continue
-            low = np.searchsorted(hashes, windows)
-            hit = np.flatnonzero(hashes[low.clip(max=len(hashes) - 1)] == windows)
+    def _hits(self, t: Template) -> np.ndarray:
+        """Item, shift between text and item in words, whether by template, window
+        length, and place in the text and in the item, per pair of equal windows."""
+        found = [np.empty((6, 0), int)]
+        for (by_template, size), (hashes, items, places, seen) in self.tables.items():
+            windows = window_hashes(t.tokens if by_template else t.words, size)
+            hit = np.flatnonzero(seen[windows >> np.uint64(64 - _BITS)])
+            low = np.searchsorted(hashes, windows[hit])
+            equal = hashes[low.clip(max=len(hashes) - 1)] == windows[hit]
+            hit, low = hit[equal], low[equal]
             if not len(hit):
                 continue
-            low = low[hit]
             times = np.searchsorted(hashes, windows[hit], "right") - low
             which = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
             at, item, place = np.repeat(hit, times), items[which], places[which]
-            order = np.lexsort((place, at - place, item))
-            at, item, place = at[order], item[order], place[order]
-            cuts = np.flatnonzero(np.diff(item, prepend=-1) | np.diff(at - place, prepend=0))
-            for a, b in zip(cuts, [*cuts[1:], len(at)]):
-                k = int(item[a])
-                share = (b - a) / self.windows[k]
-                if share < COVERAGE or k in best and best[k][2] >= share:
-                    continue
-                span = (place[a:b, None] + np.arange(size)).ravel()
-                old, new = self.words[k][span], words[span + (at[a] - place[a])]
-                pairs = np.unique(np.stack([old, new]), axis=1)
-                if pairs.shape[1] == len(np.unique(old)):
-                    best[k] = self.ids[k], int(b - a), float(share), bool((old != new).any())
+            shift = at - place
+            if by_template:
+                shift = t.first[at] - [self.first[k][p] for k, p in zip(item, place)]
+            same = np.ones(len(at), int)
+            found.append(np.stack([item, shift, same * by_template, same * size, at, place]))
+        hits = np.concatenate(found, axis=1)
+        return hits[:, np.lexsort((hits[1], hits[0]))]
+
+    def matches(self, text: str | None) -> list[tuple[int, int, float, bool]]:
+        """Item id, windows, covered share and whether values differ, per matched item."""
+        t = template(text)
+        hits = self._hits(t)
+        item, shift = hits[:2]
+        if not len(item):
+            return []
+        # Copies of an item one after the other are at least its length apart.
+        apart = np.diff(shift, prepend=0) > self.sizes[item] // 2
+        cuts = np.flatnonzero((np.diff(item, prepend=-1) != 0) | apart)
+        best: dict[int, tuple] = {}
+        for a, b in zip(cuts, [*cuts[1:], len(item)]):
+            k = int(item[a])
+            match = self._covered(t, k, hits[2:, a:b])
+            if match and (k not in best or best[k][2] < match[2]):
+                best[k] = match
         return [best[k] for k in sorted(best)]
 
+    def _covered(self, t: Template, k: int, hits: np.ndarray) -> tuple | None:
+        """What the hits of one item close together say, if it is enough."""
+        length, first = int(self.sizes[k]), self.first[k]
+        covered = np.zeros(length, bool)
+        by_template = hits[0] == 1
+        _, size, _, place = hits[:, ~by_template]
+        if len(place):
+            covered[(place[:, None] + np.arange(size[0])).ravel()] = True
+        quoted, windows, new_values = int(covered.sum()), len(np.unique(place)), False
+        _, size, at, place = hits[:, by_template]
+        if len(place):
+            steps = np.arange(size[0])
+            here, there = (place[:, None] + steps).ravel(), (at[:, None] + steps).ravel()
+            old, new = self.values[k][here], t.values[there]
+            # A full name may be followed by its first part alone.
+            pairs = np.unique(np.stack([old, t.words[t.first[there]]]), axis=1)
+            if pairs.shape[1] == len(np.unique(old)):
+                for token in np.unique(here):
+                    covered[first[token]:first[token + 1]] = True
+                windows = max(windows, len(np.unique(place)))
+                new_values = bool((old != new).any())
+        total = int(covered.sum())
+        if total >= max(COVERAGE * length, min(length, LEAST_WORDS)) or quoted >= LONG_QUOTE:
+            return self.ids[k], windows, total / length, new_values
+        return None
+
 
 _MATCH = "array<struct<item_id:bigint,n_windows:int,coverage:double,new_values:boolean>>"
 

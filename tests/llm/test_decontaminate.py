@@ -51,3 +51,24 @@ def test_clean_rows_stay_whole(spark):
     assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [1, 2, 3]
     assert decontaminate.drop_contaminated(docs, benchmark(spark, ITEM).limit(0)).count() == 4
     assert decontaminate.drop_contaminated(docs.limit(0), benchmark(spark, ITEM)).count() == 0
+
+
+def found_in(item, *texts):
+    """Which of the texts the item is found in, each inside other prose."""
+    block = decontaminate.Benchmark([(0, item)])
+    return [bool(block.matches(f"{prose(21, 80)} {text} {prose(22, 80)}")) for text in texts]
+
+
+def test_words_put_in_or_left_out_do_not_hide_an_item():
+    parts = ITEM.split()
+    middle = len(parts) // 2
+    assert found_in(ITEM, " ".join([*parts[:middle], "indeed", *parts[middle:]]),
+                    " ".join(parts[:middle] + parts[middle + 1:]),
+                    OTHER.replace("Pedro", "Anna Lopez"),
+                    OTHER.replace("with Pedro", "with Anna Lopez").replace("Pedro", "Anna"),
+                    MIXED) == [True, True, True, True, False]
+
+
+def test_a_long_quote_counts_whatever_its_share():
+    item = prose(31, 200)
+    assert found_in(item, " ".join(item.split()[90:120]), " ".join(item.split()[90:100])) == [True, False]
