@@ -63,6 +63,15 @@ def _literal(word: str) -> int:
 _UNIT_HASHES = np.sort(np.array([_literal(u) for u in UNITS.split()], np.uint64))
 
 
+def _lower(text: str) -> bytes:
+    """The text in small letters, each as many bytes long as before."""
+    low, size = text.lower().encode(), len(text.encode())
+    if len(low) == size:
+        return low
+    return "".join(c.lower() if len(c.lower().encode()) == len(c.encode()) else c
+                   for c in text).encode()
+
+
 class Template(NamedTuple):
     """A text as word hashes and as template tokens."""
 
@@ -76,9 +85,7 @@ def template(text: str | None) -> Template:
     data = as_bytes(text)
     padded = np.concatenate([[32, 32], data, [32, 32]]).astype(np.uint8)
     folded = padded.copy()
-    # Accented Latin capitals are a lead byte and a second one below 0x9F.
-    folded[1:][(padded[:-1] == 0xC3) & (padded[1:] < 0x9F)] += 32
-    folded[(padded >= 65) & (padded <= 90)] += 32
+    folded[2:-2] = np.frombuffer(_lower(text or ""), np.uint8)
     digit = _DIGIT[padded]
     word = _WORD[padded]
     word[1:-1] |= _POINT[padded[1:-1]] & digit[:-2] & digit[2:]
@@ -86,6 +93,8 @@ def template(text: str | None) -> Template:
     start, end = edges[::2], edges[1::2]
     upper = padded != folded
     upper[:-1] |= (padded[:-1] >= 0xC0) & upper[1:]
+    sharp = np.flatnonzero((folded[:-1] == 0xC3) & (folded[1:] == 0x9F))
+    folded[sharp] = folded[sharp + 1] = ord("s")  # its capitals are SS
     words = span_hash(running_hash(folded), start, end)
     if not len(words):
         return Template(words, words, np.zeros(1, int), words)

@@ -27,6 +27,7 @@ def test_templates(spark):
     found = decontaminate.contamination_report(table(spark, texts), benchmark(
         spark, "How many?", None, "", ITEM, prose(9, 60))).collect()
     assert {(r.doc_id, r.item_id, r.new_values) for r in found} >= {(0, 3, False), (1, 3, True)}
+    assert (6, 3) in {(r.doc_id, r.item_id) for r in found}
     assert not {r.doc_id for r in found} & {2, 3, 4, 5, 7}
 
 
@@ -72,3 +73,10 @@ def test_words_put_in_or_left_out_do_not_hide_an_item():
 def test_a_long_quote_counts_whatever_its_share():
     item = prose(31, 200)
     assert found_in(item, " ".join(item.split()[90:120]), " ".join(item.split()[90:100])) == [True, False]
+
+
+def test_copies_are_found_whatever_their_case():
+    greek = "Ένα τρένο φεύγει από τον σταθμό και φτάνει στην άλλη πόλη πριν από το βράδυ"
+    german = "Wie groß ist die Straße vor dem Haus und wer muss sie im Winter räumen"
+    assert found_in(ITEM, ITEM.upper(), ITEM.lower(), ITEM.title()) == [True] * 3
+    assert found_in(greek, greek.upper()) == found_in(german, german.upper()) == [True]
