@@ -10,8 +10,9 @@ slots must be consistent there: an original value always turns into the same
 new value.
 
 A window of mostly placeholders says nothing by its template and counts only
-with its own words. An item of fewer than eight words must be there without a
-word put in between; one under ``MIN_TOKENS`` words is left out.
+with its own words. An item of fewer than ``MIN_TOKENS`` words must stand in the
+text sign by sign, up to case and white space; one of fewer than eight words
+must be there without a word put in between.
 
 Null and empty texts match nothing, repeated rows match each on their own, and
 items repeated in the benchmark are matched each.
@@ -19,6 +20,7 @@ items repeated in the benchmark are matched each.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -122,22 +124,28 @@ def _window(length: int) -> int:
     return next((size for least, size in WINDOWS if length >= least), length)
 
 
+def _plain(text: str) -> str:
+    return " ".join(text.lower().split())
+
+
 class Benchmark:
     """Windows of a block of items, by form (template or words), length and sorted hash."""
 
     def __init__(self, items: list[tuple[int, str]]):
         rows: dict[tuple[bool, int], list[tuple]] = {}
-        self.ids, self.values, self.first = [], [], []
+        self.ids, self.values, self.first, self.short = [], [], [], {}
         sizes = []
         for item_id, text in items:
             t = template(text)
-            if len(t.words) < MIN_TOKENS:
+            if not len(t.words):
                 continue
             k = len(self.ids)
             size = _window(len(t.words))
             hashes = window_hashes(t.words, size)
             rows.setdefault((False, size), []).append(
                 (hashes, np.full(len(hashes), k), np.arange(len(hashes))))
+            if len(t.words) < MIN_TOKENS:
+                self.short[k] = re.compile(rf"(?<!\w){re.escape(_plain(text))}(?!\w)")
             if len(t.tokens) >= MIN_TOKENS:
                 size = _window(len(t.tokens))
                 told = np.convolve(t.tokens > 3, np.ones(size, int), "valid") * 2 >= size
@@ -197,6 +205,10 @@ class Benchmark:
             match = self._covered(t, k, hits[2:, a:b])
             if match and (k not in best or best[k][2] < match[2]):
                 best[k] = match
+        if any(k in self.short for k in best):
+            plain = _plain(text)
+            best = {k: m for k, m in best.items()
+                    if k not in self.short or self.short[k].search(plain)}
         return [best[k] for k in sorted(best)]
 
     def _covered(self, t: Template, k: int, hits: np.ndarray) -> tuple | None:

@@ -80,3 +80,16 @@ def test_copies_are_found_whatever_their_case():
     german = "Wie groß ist die Straße vor dem Haus und wer muss sie im Winter räumen"
     assert found_in(ITEM, ITEM.upper(), ITEM.lower(), ITEM.title()) == [True] * 3
     assert found_in(greek, greek.upper()) == found_in(german, german.upper()) == [True]
+
+
+def test_items_without_a_template_are_found_by_their_words():
+    series = "3, 6, 12, 24, 48, 96, ?"
+    title = "The Old Man And The Sea By Ernest Hemingway"
+    assert found_in(series, series, "3, 6, 12, 24, 50, 96, ?") == [True, False]
+    assert found_in(title, title, title.upper(), "The Young Cat And The Dog By Anna Lopez") == [True, True, False]
+
+
+def test_short_items_are_found_sign_by_sign():
+    assert found_in("12 + 7 = ?", "12 + 7 = ?", "12  +\n7 = ?", "12, 7", "112 + 7 = ?") == [True, True, False, False]
+    assert found_in("How many?", "HOW MANY?", "how many people") == [True, False]
+    assert found_in("?!", "?!") == [False]
