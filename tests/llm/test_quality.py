@@ -56,6 +56,24 @@ def test_fertility_rejects_what_no_language_looks_like(spark, rank_path):
     assert not any(rows[k].base_failed for k in range(3))
 
 
+def test_floors_follow_the_corpus(spark, rank_path):
+    rng = random.Random(8)
+    prose = ("The council met on Tuesday to discuss the new bridge, and after a long debate most of its "
+             "members agreed that work should begin before winter. Nobody asked who would pay for the "
+             "steel, although prices had doubled since the first plans were drawn by local engineers. ").split()
+    good = [" ".join(rng.choices(prose, k=150)) for _ in range(150)]
+    # Made-up junk: random letters and digits, as encoded data has them.
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    junk = [" ".join("".join(rng.choices(a, k=10)) for _ in range(200))
+            for a in (letters, "0123456789abcdef", "bcdfghjklmnpqrstvwxz")]
+    docs = table(spark, good + junk + junk[:1], ["en"] * 153 + ["xx"])
+    rows = by_id(quality.quality_report(docs, rank_path))
+    assert sum(rows[k].kept for k in range(150)) >= 145
+    assert not any(rows[k].base_failed or rows[k].kept for k in (150, 151, 152))
+    assert rows[153].kept  # too few texts of its language to set a floor
+    assert {r.doc_id for r in quality.keep_good(docs, rank_path).collect()} == {k for k, r in rows.items() if r.kept}
+
+
 def test_keep_good_returns_rows_as_they_were(spark, rank_path):
     docs = table(spark, [" ".join(words(random.Random(1), 300)), "too short", None])
     kept = quality.keep_good(docs, rank_path)
