@@ -6,10 +6,12 @@ So equal entities get equal surrogates in every document (coreference), and
 different ones stay different, without a table of all entities. ``collisions``
 checks this over a corpus.
 
-Found are e-mail addresses, IPv4 addresses, international and bracketed phone
-numbers, payment card numbers, and names after a title. Given names that are
-listed turn into names of the same gender; after other given names the last
-letter, which often marks gender, stays.
+Found are e-mail addresses, IPv4 addresses, phone numbers in international and
+common national formats, payment card numbers, and names after a title. A name
+found so is replaced wherever it stands in the same text, whole or in part. Given
+names that are listed turn into names of the same gender; after other given names
+the last letter, which often marks gender, stays. Ten digits without a separator
+are a phone number only after a leading zero.
 
 Null texts stay null, texts without personal data stay as they are, and other
 columns are untouched.
@@ -33,6 +35,13 @@ GIVEN_NAMES = {
             "Juan Carlos Pedro Miguel Luis Pierre Jean Louis Henri Antoine Marc",
 }
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Señor Señora Sr Sra Monsieur Madame Mme"
+#: Words that open a sentence after an abbreviated title, or link the parts of a
+#: name; alone they are no mention of anybody.
+NO_NAMES = frozenset(
+    "A An And As At But By For From He Her His I If In It My No Of On Or She So That The Then There "
+    "They This To We What When Who You Aber Als Am Auf Das Dem Den Der Die Ein Eine Er Es Für Ich Im "
+    "Mit Sie Und Van Vom Von Wir Zu Zum Al Con De Del El En La Las Los Por Que Se Su Un Una Y Au Ce "
+    "Dans Des Du Elle Est Et Il Je Le Les Nous Par Pour Une".split())
 #: Letters that replace one another. Each string is one class; capitals follow.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àâáäãéèêëíîïóôöõúùûü", "çñß",
              "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιοωυ", "βγδζθκλμνξπρστφχψ")
@@ -46,7 +55,12 @@ _LETTER = r"[^\W\d_]"
 PATTERN = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+)"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d))"
-    r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})|\(\d{2,4}\))(?:[ .-]?\d{2,4}){2,4}(?!\d))"
+    r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})|\(\d{2,4}\))(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+    # 212-555-0147; 01 23 45 67 89 and 612 34 56 78; 030 1234567; 01712345678
+    r"|(?<![\w+])(?<!\d[./-])(?:(?:1[ .-])?[2-9]\d\d[ .-]\d{3}[ .-]\d{4}"
+    r"|0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})|[6-9]\d\d(?:(?: \d\d){3}|(?:-\d\d){3})"
+    r"|(?=(?:\d[ /-]?){9,12}(?!\d))0[1-9]\d{1,3}[ /-]\d{2,8}(?:[ -]\d{2,4}){0,3}"
+    r"|0[1-9]\d{8,9})(?![./-]?\d))"
     r"|(?P<card>(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d))"
     rf"|(?P<name>\b(?:{'|'.join(_TITLES)})\.?\x20{_LETTER}+(?:[ -](?=[^\W\d_a-zà-ÿ]){_LETTER}+){{0,2}})")
 
@@ -101,8 +115,8 @@ def _email(text: str, key: bytes) -> str:
 
 
 def _phone(text: str, key: bytes) -> str:
-    """The country code stays."""
-    code = re.match(r"\+\d{1,3}(?=[ .(-])|", text).end()
+    """The country code or the leading zero stays."""
+    code = re.match(r"\+\d{1,3}(?=[ .(-])|0|", text).end()
     return text[:code] + permuted(text[code:], key)
 
 
@@ -130,18 +144,47 @@ KINDS: dict[str, Callable[[str, bytes], str]] = {
     "email": _email, "ip": _ip, "phone": _phone, "card": _card, "name": _name}
 
 
+def _untitled(names: list[tuple[str, str]]) -> dict[str, str]:
+    """Surrogates of the names found after titles and of their parts, longest
+    names first, so that a given name stays one when it stands alone."""
+    known: dict[str, str] = {}
+    for original, new in sorted(set(names), key=lambda n: (-n[0].count(" "), n)):
+        (_, old), (_, other) = original.split(" ", 1), new.split(" ", 1)
+        pairs = [(old, other), *zip(old.split(" "), other.split(" "))]
+        pairs += [p for o, n in pairs[1:] if "-" in o for p in zip(o.split("-"), n.split("-"))]
+        for o, n in pairs:
+            if o[:1].isupper() and len(o) > 1 and o not in NO_NAMES:
+                known.setdefault(o, n)
+                known.setdefault(o.upper(), n.upper())
+    return known
+
+
 def replace(text: str, key: bytes) -> tuple[str, list[tuple[str, str, str]]]:
     """The text with surrogates, and (kind, original, surrogate) per mention."""
     mentions = []
     if not (_HINT.search(text) or any(title in text for title in _TITLES)):
         return text, mentions
-
-    def one(match: re.Match) -> str:
-        kind, original = match.lastgroup, match.group()
-        mentions.append((kind, original, new := KINDS[kind](original, key)))
-        return new
-
-    return PATTERN.sub(one, text), mentions
+    found = [(m.start(), m.end(), m.lastgroup, m.group(), KINDS[m.lastgroup](m.group(), key))
+             for m in PATTERN.finditer(text)]
+    known = _untitled([(old, new) for _, _, kind, old, new in found if kind == "name"])
+    if known:
+        names = "|".join(map(re.escape, sorted(known, key=len, reverse=True)))
+        # Also before the s of a genitive.
+        again = re.compile(rf"(?<!\w)(?:{names})(?=s?(?!\w))")
+        ends = [0, *(end for _, end, *_ in found)]
+        starts = [*(start for start, *_ in found), len(text)]
+        found = [(a, b, kind, old, f"{old.split(' ')[0]} {known[rest]}"
+                  if kind == "name" and (rest := old.split(" ", 1)[1]) in known else new)
+                 for a, b, kind, old, new in found]
+        found += [(m.start(), m.end(), "name", m.group(), known[m.group()])
+                  for a, b in zip(ends, starts) for m in again.finditer(text, a, b)]
+        found.sort()
+    out, done = [], 0
+    for start, end, kind, original, new in found:
+        out += text[done:start], new
+        done = end
+        mentions.append((kind, original, new))
+    return "".join([*out, text[done:]]), mentions
 
 
 RESULT = "text string, mentions array<struct<kind:string,original:string,surrogate:string>>"

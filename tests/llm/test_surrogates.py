@@ -24,6 +24,29 @@ def test_all_kinds_change_and_keep_their_format():
     assert all(0 <= int(part) < 256 for part in by_kind["ip"].split("."))
 
 
+def test_names_are_replaced_wherever_they_stand():
+    # Made-up people.
+    text = ("Schmidt came late. Then Frau Maria Schmidt spoke. Maria Schmidt left, SCHMIDT stayed, Marias hat "
+            "and Schmidt's coat too. Frau Schmidt met the Dr. The others and the Schmidtke family left. The end.")
+    new, mentions = surrogates.replace(text, KEY)
+    given, family = next(n for _, o, n in mentions if o == "Frau Maria Schmidt").split()[1:]
+    assert new.startswith(f"{family} came late. Then Frau {given} {family} spoke. {given} {family} left, "
+                          f"{family.upper()} stayed, {given}s hat and {family}'s coat too. Frau {family} met the Dr. ")
+    assert new.endswith(" others and the Schmidtke family left. The end.")
+    assert surrogates.replace("Frau Maria Schmidt, Frau Maria", KEY)[0] == f"Frau {given} {family}, Frau {given}"
+
+
+def test_national_phone_numbers():
+    phones = ["212-555-0147", "212.555.0147", "1-212-555-0147", "030 1234567", "030/1234567", "0171 234 5678",
+              "020 7946 0958", "01 23 45 67 89", "01.23.45.67.89", "612 34 56 78", "01712345678"]
+    for phone in phones:
+        new, mentions = surrogates.replace(f"Call {phone}, or {phone}.", KEY)
+        assert [(kind, old) for kind, old, _ in mentions] == [("phone", phone)] * 2, phone
+        assert phone not in new and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", f"Call {phone}, or {phone}.")
+    other = "On 01.02.2024 10:30, 2024-01-05 and 05-06-2023 it sold 612 345 678 pieces, 1,234,567.89 in all, 0.123456789."
+    assert surrogates.replace(other, KEY) == (other, [])
+
+
 def test_permutation_keeps_distinct_strings_distinct():
     shapes = ["".join(t) for t in itertools.product("0123456789", repeat=3)]
     assert sorted(surrogates.permuted(s, KEY) for s in shapes) == shapes
