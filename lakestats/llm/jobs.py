@@ -9,16 +9,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakestats.llm import bpe, decontaminate, jaccard, language, pages, quality, repeats, \
-    secrets, surrogates, warc
+from lakestats.llm import alignment, bpe, decontaminate, exact, jaccard, language, pages, \
+    quality, repeats, secrets, surrogates, warc
 from lakestats.sources.tables import read_table
 
 #: Key of the surrogates; set SURROGATE_KEY for texts that leave the house.
 DEFAULT_KEY = "lakestats"
 
 
+def vocabulary_path(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def rank_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return vocabulary_path("byte_bpe_50k.tiktoken")
 
 
 def surrogate_key() -> bytes:
@@ -59,7 +63,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings found elsewhere."""
-    return repeats.deduplicated(read_table(spark, tables_dir, "documents"))
+    return repeats.remaining_texts(read_table(spark, tables_dir, "documents"))
 
 
 def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,3 +79,15 @@ def private_data_replaced(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The predicted language of every document."""
     return language.cross_predicted(read_table(spark, tables_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return alignment.alignment_report(
+        read_table(spark, tables_dir, "documents"), vocabulary_path("byte_bpe_50k.json"),
+        vocabulary_path("piece_bpe_32k.model"))
+
+
+def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents with equal texts, and the one of each that stays."""
+    return exact.exact_groups(read_table(spark, tables_dir, "documents"))

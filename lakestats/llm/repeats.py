@@ -308,7 +308,14 @@ def remaining_bytes(docs: DataFrame) -> DataFrame:
         _without, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
+def remaining_texts(docs: DataFrame) -> DataFrame:
+    """Per document its bytes, removed bytes and runs, a digest of what is kept, and
+    that as ``text``; characters of which only a part is left become U+FFFD."""
+    return remaining_bytes(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
+
+
 def deduplicated(docs: DataFrame) -> DataFrame:
-    """Per document its bytes, removed bytes and runs, and a digest of what is kept."""
-    return remaining_bytes(docs).select("doc_id", "n_bytes", "n_removed", "n_spans",
-                                        F.sha2("kept", 256).alias("kept_sha256"))
+    """``remaining_texts`` without the texts."""
+    return remaining_texts(docs).drop("text")

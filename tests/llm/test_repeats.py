@@ -64,3 +64,13 @@ def test_deep_shallow_order_sorts():
     texts += [b"a" * 40 + t for t in texts[:100]] + texts[:50]
     order = repeats.deep_shallow_order(texts, list(range(len(texts))))
     assert [texts[k] for k in order] == sorted(texts) and len(set(order)) == len(texts)
+
+
+def test_remaining_text(spark):
+    rng = random.Random(9)
+    own, shared = " ".join(words(rng, 50)), " ".join(words(rng, 120))
+    rows = by_id(repeats.remaining_texts(table(spark, [f"{own} é{shared}", f"other è{shared}", own])))
+    assert [rows[k].text for k in range(3)] == [f"{own} é", "other è", own]
+    # These two first characters end in the same byte, which is repeated too.
+    rows = by_id(repeats.remaining_texts(table(spark, ["Ĥ" + shared, "¤" + shared])))
+    assert rows[0].text == rows[1].text == "\ufffd"
