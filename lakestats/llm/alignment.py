@@ -22,23 +22,27 @@ text. Rows are treated each on their own; columns other than ``doc_id`` and
 
 from __future__ import annotations
 
-import os
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-from tokenizers import Tokenizer
 
 from lakestats.llm.batches import bound_batches
+from lakestats.llm.bpe import SPLIT_PATTERN, encode_text
 from lakestats.session import work_dir
 
 #: A tokens of a document that one entry of the lockstep vectors goes through.
-STRETCH = 512
-#: Characters given to a tokenizer at a time; its results take far more memory.
+STRETCH = 256
+#: Characters of a block of documents; a longer text is a block of its own.
+BLOCK = 1 << 20
+#: Characters given to B at a time; its results take far more memory.
 ENCODED_AT_ONCE = 1 << 19
 
 
@@ -63,16 +67,20 @@ def _byte_of_character() -> dict[str, int]:
 
 
 @lru_cache(maxsize=2)
-def byte_level(file: bytes) -> tuple[Tokenizer, Vocabulary]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives a task one core
-    tokenizer = Tokenizer.from_str(file.decode())
-    tokenizer.encode_special_tokens = True
-    byte = _byte_of_character()
-    ids = tokenizer.get_vocab()
+def byte_level(file: bytes) -> tuple[tiktoken.Encoding, Vocabulary]:
+    """A byte-level vocabulary in the JSON format of the tokenizers library, with its
+    ids, run by tiktoken, which is several times faster. That takes merges by rising
+    id, as the file must list them."""
+    model, byte = json.loads(file)["model"], _byte_of_character()
+    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the merges of the vocabulary are not in the order of their ids")
+    ids = {bytes(byte[character] for character in token): k for token, k in model["vocab"].items()}
     tokens = [b""] * (max(ids.values()) + 1)
     for token, k in ids.items():
-        tokens[k] = bytes(byte[character] for character in token)
-    return tokenizer, Vocabulary(tokens)
+        tokens[k] = token
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ids,
+                             special_tokens={}), Vocabulary(tokens)
 
 
 @lru_cache(maxsize=2)
@@ -84,22 +92,20 @@ def pieces(file: bytes) -> tuple[sentencepiece.SentencePieceProcessor, Vocabular
 
 
 def encode(texts: list[str | None], a_file: bytes, b_file: bytes) -> tuple[list, list]:
-    """The A and B ids of every text; both empty where they don't give back its bytes."""
-    (a_model, a_vocabulary), (b_model, b_vocabulary) = byte_level(a_file), pieces(b_file)
+    """The A and B ids of every text; both empty where B doesn't give back its bytes
+    (A always does)."""
+    encoding, (model, vocabulary) = byte_level(a_file)[0], pieces(b_file)
     all_a, all_b, waiting, size = [], [], [], 0
     for k, text in enumerate(texts):
         waiting.append(text or "")
         size += len(waiting[-1])
         if size < ENCODED_AT_ONCE and k < len(texts) - 1:
             continue
-        spaced = [" " + text for text in waiting]
-        encoded = a_model.encode_batch_fast(spaced, add_special_tokens=False)
-        for text, a, b in zip(spaced, encoded, b_model.encode(waiting, num_threads=1)):
-            a, data = a.ids, text.encode()
-            same = len(text) > 1 and data == b"".join(map(a_vocabulary.tokens.__getitem__, a)) \
-                == b"".join(map(b_vocabulary.tokens.__getitem__, b))
-            all_a.append(np.array(a if same else [], np.int64))
-            all_b.append(np.array(b if same else [], np.int64))
+        for text, b in zip(waiting, model.encode(waiting, num_threads=1)):
+            text = " " + text
+            same = len(text) > 1 and text.encode() == b"".join(map(vocabulary.tokens.__getitem__, b))
+            all_a.append(encode_text(encoding, text) if same else np.empty(0, "<u4"))
+            all_b.append(np.array(b if same else [], "<u4"))
         waiting, size = [], 0
     return all_a, all_b
 
@@ -142,7 +148,8 @@ class Alignment:
         self.a, self.b = a, b
         self.a_count = np.array([len(ids) for ids in a_ids], np.int64)
         self.b_count = np.array([len(ids) for ids in b_ids], np.int64)
-        self.a_ids, self.b_ids = np.concatenate(a_ids), np.concatenate(b_ids)
+        self.a_ids, self.b_ids = (
+            np.concatenate(ids).astype(np.int64) for ids in (a_ids, b_ids))
         a_cut, b_cut = common_ends(np.cumsum(a.sizes[self.a_ids]), np.cumsum(b.sizes[self.b_ids]),
                                    (np.cumsum(self.a_count) - self.a_count)[self.a_count > 0])
         self.doc_of_group = np.repeat(np.arange(len(a_ids)), self.a_count)[a_cut]
@@ -196,13 +203,24 @@ def _unpacked(data: bytes) -> np.ndarray:
 HELD = pa.list_(pa.struct([("pair", pa.int64()), ("place", pa.int32()), ("docs", pa.int32())]))
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in blocks of bounded size."""
+    for batch in batches:
+        start = size = 0
+        for k, length in enumerate(pc.utf8_length(batch.column("text")).to_pylist()):
+            size += length or 0
+            if size > BLOCK and k > start:
+                yield batch.slice(start, k - start)
+                start, size = k, length or 0
+        if batch.num_rows:
+            yield batch.slice(start)
+
+
 def _align(a_file, b_file):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (_, a), (_, b) = byte_level(a_file.value), pieces(b_file.value)
         block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _blocks(batches):
             aligned = Alignment(*encode(batch.column("text").to_pylist(), a_file.value, b_file.value), a, b)
             document, pair, times = aligned.links()
             pairs, place, docs = np.unique(pair, return_inverse=True, return_counts=True)

@@ -4,8 +4,10 @@ import hashlib
 import os
 import random
 from collections import Counter, defaultdict
+from functools import lru_cache
 
 import pytest
+from tokenizers import Tokenizer
 
 from lakestats.llm import alignment
 from tests.llm.texts import by_id, table, words
@@ -17,10 +19,30 @@ def paths():
             for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 
 
+@lru_cache
+def tokenizer_of(file):
+    """The library that the vocabulary file is made for."""
+    tokenizer = Tokenizer.from_str(file.decode())
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+def test_engines_agree_on_every_character(paths):
+    """Also on what is a letter, a number or a space."""
+    with open(paths[0], "rb") as file:
+        data = file.read()
+    characters = [chr(k) for k in range(0x110000) if not 0xD800 <= k < 0xE000]
+    for start in range(0, len(characters), 50_000):
+        texts = [f"a{c}b1{c}2 {c}{c}.{c} \n{c} " for c in characters[start:start + 50_000]]
+        expected = tokenizer_of(data).encode_batch_fast(texts, add_special_tokens=False)
+        assert alignment.byte_level(data)[0].encode_ordinary_batch(texts, num_threads=2) == [
+            e.ids for e in expected]
+
+
 def plain_groups(text, a_file, b_file):
     """(A ids, B ids) of every group of one text, with plain Python sets."""
-    (a_model, a_vocabulary), (b_model, b_vocabulary) = \
-        alignment.byte_level(a_file), alignment.pieces(b_file)
+    a_model = tokenizer_of(a_file)
+    (_, a_vocabulary), (b_model, b_vocabulary) = alignment.byte_level(a_file), alignment.pieces(b_file)
     if not text:
         return []
     sides = []
@@ -65,9 +87,10 @@ def made_texts():
     return texts + texts[20:30]
 
 
-@pytest.mark.parametrize("stretch", [alignment.STRETCH, 3])
-def test_equals_plain_alignment(spark, monkeypatch, paths, stretch):
+@pytest.mark.parametrize("stretch, block", [(alignment.STRETCH, alignment.BLOCK), (3, 1000)])
+def test_equals_plain_alignment(spark, monkeypatch, paths, stretch, block):
     monkeypatch.setattr(alignment, "STRETCH", stretch)
+    monkeypatch.setattr(alignment, "BLOCK", block)
     texts = made_texts()
     rows = by_id(alignment.alignment_report(table(spark, texts).repartition(3), *paths))
     assert [tuple(rows[k])[1:] for k in range(len(texts))] == expected(texts, paths)
