@@ -22,7 +22,7 @@ class TopicSpec:
     sasl_mechanism: str | None = None       # e.g. PLAIN
     username: str | None = None
     password: str | None = None
-    starting_offsets: str = "earliest"
+    starting_offsets: str = "earliest"      # or "latest", or an ISO time
     max_offsets_per_trigger: int | None = None
     max_files_per_trigger: int | None = None
     extra: dict[str, str] = field(default_factory=dict)

@@ -7,10 +7,14 @@ offset, key, value, timestamp, timestamp_type.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lakestats.config import TopicSpec
 from lakestats.schemas import TOPIC_RECORD_SCHEMA
+from lakestats.sources.offset_topic import EARLIEST, FORMAT, LATEST, OffsetTopic
 
 
 def _file_location(path: str) -> tuple[str, str | None]:
@@ -37,23 +41,46 @@ def read_topic(spark: SparkSession, spec: TopicSpec) -> DataFrame:
 def stream_topic(spark: SparkSession, spec: TopicSpec) -> DataFrame:
     """The topic as an unbounded stream.
 
-    Kafka: ``startingOffsets`` and ``maxOffsetsPerTrigger`` (rate cap) from
-    the spec. Files: ``maxFilesPerTrigger`` caps a trigger; new files in the
-    folder are picked up by later triggers.
+    A new stream starts at the spec's ``starting_offsets``: "earliest", "latest" or
+    an ISO time; a restarted one goes on from its checkpoint.
+    ``max_offsets_per_trigger`` caps the messages of a micro-batch. For a file
+    topic both are kept by ``sources.offset_topic``; without them Spark's file
+    source reads it, capped by ``max_files_per_trigger``. The two write different
+    checkpoints, so a restart needs one of these options again if it had one.
     """
+    since = None if spec.starting_offsets in (EARLIEST, LATEST) else \
+        datetime.fromisoformat(spec.starting_offsets)
+    if since is not None and since.tzinfo is None:
+        since = since.replace(tzinfo=timezone.utc)
     if spec.kind == "kafka":
         reader = (spark.readStream.format("kafka").options(**spec.kafka_options())
-                  .option("subscribe", spec.topic)
-                  .option("startingOffsets", spec.starting_offsets))
+                  .option("subscribe", spec.topic))
+        if since is None:
+            reader = reader.option("startingOffsets", spec.starting_offsets)
+        else:
+            # A partition without newer messages starts at its end.
+            reader = (reader.option("startingTimestamp", str(int(since.timestamp() * 1000)))
+                      .option("startingOffsetsByTimestampStrategy", "latest"))
         if spec.max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(spec.max_offsets_per_trigger))
         return reader.load()
-    if spec.max_offsets_per_trigger:
-        raise ValueError("a file topic is capped by files, not offsets, per trigger")
-    location, base = _file_location(spec.path)
-    reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
+    if spec.max_offsets_per_trigger or spec.starting_offsets != EARLIEST:
+        if spec.max_files_per_trigger:
+            raise ValueError("a file topic is capped by files or by offsets, not by both")
+        spark.dataSource.register(OffsetTopic)
+        return (spark.readStream.format(FORMAT).option("path", spec.path)
+                .option("start", since.isoformat() if since else spec.starting_offsets)
+                .option("most", str(spec.max_offsets_per_trigger or 0)).load())
+    return stream_files(spark, spec.path, TOPIC_RECORD_SCHEMA, spec.max_files_per_trigger)
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType | str,
+                 max_files: int | None = None) -> DataFrame:
+    """Parquet files of a folder as they arrive (or one file), as a stream."""
+    location, base = _file_location(path)
+    reader = spark.readStream.schema(schema)
     if base:
         reader = reader.option("basePath", base)
-    if spec.max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(spec.max_files_per_trigger))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(location)

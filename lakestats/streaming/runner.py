@@ -29,6 +29,24 @@ def run(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery
     return query
 
 
+def drain(query: StreamingQuery) -> StreamingQuery:
+    """Let a query with an interval trigger read all there is, then stop it. Needed
+    where micro-batches are capped by offsets on a file topic: available-now would
+    end after one of them."""
+    def last_batch() -> int:
+        return query.lastProgress["batchId"] if query.lastProgress else -1
+
+    try:
+        # The first call may return while a new query still has messages to read.
+        before = None
+        while before != last_batch():
+            before = last_batch()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    return query
+
+
 class MetricsCollector(StreamingQueryListener):
     """Sums named observed metrics (``DataFrame.observe``) over all
     micro-batches of the queries it watches."""

@@ -4,16 +4,19 @@ files gives the averages over current biographies."""
 from __future__ import annotations
 
 import json
+import math
 import tempfile
 
 from pyspark.sql import functions as F
 
+from lakestats.config import TopicSpec
 from lakestats.jobs import stream
 from lakestats.operators.bio import valid_bio
 from lakestats.jobs.landing import bio_landing_upsert
 from lakestats.jobs.messages import parse_result_messages
 from lakestats.schemas import BIO_COLUMNS
-from lakestats.streaming.bio_changes import FollowingStats
+from lakestats.streaming.bio_changes import (LINES, Total, current_averages, start_bio_feed,
+                                             start_following_stats)
 
 
 def test_order_does_not_matter(spark):
@@ -23,22 +26,48 @@ def test_order_does_not_matter(spark):
     files = {"f1": ["1,n,Male,,180,70,,,,", "2,n,Male,,170,60,,,,"], "f2": ["1,n,Female,,190,80,,,,", "2,n,Male,,x,60,,,,",
                                                                            "3,n,,,150,50,,,,"]}
     header = ",".join(BIO_COLUMNS)
-    lines = {f: spark.createDataFrame([(f, k, t) for k, t in enumerate([header, *rows], 1)],
-                                      "file_name string, line_number long, line string") for f, rows in files.items()}
-    messages = [spark.createDataFrame([(json.dumps({"athlete_id": a, "sport": s, "medal": m, "country_noc": "X"}).encode(),)
-                                       for a, s, m in rows], "value binary") for rows in batches]
-    for order in ("f1 0 f2 1", "0 1 f1 f2", "0 0 f2 f1 1 1"):  # a batch may be replayed
-        stats = FollowingStats(spark, tempfile.mkdtemp())
+    lines = {f: spark.createDataFrame([(f, k, t) for k, t in enumerate([header, *rows], 1)], LINES)
+             for f, rows in files.items()}
+    messages = [spark.createDataFrame(
+        [("t", 0, k, json.dumps({"athlete_id": a, "sport": s, "medal": m, "country_noc": "X"}).encode())
+         for k, (a, s, m) in enumerate(rows)], "topic string, partition int, offset long, value binary")
+        for rows in batches]
+    for order in ("f1 0 f2 1", "0 1 f1 f2", "0 f2 f1 restart 1"):
+        work = tempfile.mkdtemp()
+        for folder, empty in (("lines", lines["f1"]), ("topic", messages[0])):
+            empty.limit(0).write.parquet(f"{work}/{folder}")
+
+        def start():
+            return [start_bio_feed(spark, f"{work}/lines", f"{work}/records", f"{work}/c1", "0 seconds"),
+                    start_following_stats(spark, TopicSpec("t", path=f"{work}/topic"), f"{work}/records",
+                                          f"{work}/table", f"{work}/c2", "0 seconds")]
+
+        queries = start()
         for step in order.split():
-            if step in lines:
-                assert stats.add_biographies(lines[step]) == 1
+            if step == "restart":
+                for query in queries:
+                    query.stop()
+                queries = start()
+            elif step in lines:
+                lines[step].coalesce(1).write.mode("append").parquet(f"{work}/lines")
             else:
-                stats.add_messages(messages[int(step)], int(step))
-        assert stats.add_biographies(lines["f1"]) == 0
-        assert sorted((tuple(r) for r in stats.current().collect()), key=str) == sorted([
+                messages[int(step)].write.mode("append").parquet(f"{work}/topic")
+            for query in queries:
+                query.processAllAvailable()
+        for query in queries:
+            query.stop()
+        assert sorted((tuple(r) for r in current_averages(spark, f"{work}/table").collect()), key=str) == sorted([
             ("a", "No Medal", "Female", "X", 3, 190.0, 80.0), (None, "Gold", None, "X", 1, 150.0, 50.0)], key=str)
 
 
+def test_taking_back_leaves_nothing():
+    total = Total()
+    for value, times in ((180.5, 3), (1e38, 2), (math.inf, 1), (1e38, -2), (math.inf, -1), (0.1, 1)):
+        total.add(value, times)
+    assert total.mean(4) == (180.5 * 3 + 0.1) / 4
+    assert Total(str(total.units), 1).mean(4) == math.inf and Total().mean(0) is None
+
+
 def test_stream_equals_a_join(spark, odd):
     got = stream.stream_stats_with_bio_changes(spark, odd)
     people = valid_bio(bio_landing_upsert(spark, odd)).select("athlete_id", "sex", "height", "weight")

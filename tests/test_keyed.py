@@ -82,7 +82,7 @@ def test_connection_options(spark):
     assert JdbcConfig("jdbc:x", "u", "p", "drv", {"fetchsize": "10"}).options() == {
         "url": "jdbc:x", "user": "u", "password": "p", "driver": "drv", "fetchsize": "10"}
     with pytest.raises(ValueError):
-        stream_topic(spark, TopicSpec("t", path="/nowhere", max_offsets_per_trigger=10))
+        stream_topic(spark, TopicSpec("t", path="/nowhere", max_offsets_per_trigger=10, max_files_per_trigger=1))
 
 
 def test_trigger_interval():
