@@ -9,6 +9,9 @@ fields survive.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +49,20 @@ def object_text(c: Column | str) -> Column:
     return F.when(_is_object(raw), raw)
 
 
+@F.pandas_udf(T.StringType())
+def _last_of_each(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: json.dumps(json.loads(text), ensure_ascii=False), na_action="ignore")
+
+
+def without_repeated_fields(text: Column) -> Column:
+    """JSON objects in which a field name comes twice keep the last one, as readers
+    of single fields do. All other texts stay as they are and never leave the JVM's
+    format."""
+    names = F.json_object_keys(text)
+    repeated = F.size(names) > F.size(F.array_distinct(names))
+    return F.coalesce(_last_of_each(F.when(repeated, text)), text)
+
+
 def parse_json_fields(c: Column | str, schema: T.StructType) -> Column:
     """Struct of the schema's fields; all null unless the value is an object.
 

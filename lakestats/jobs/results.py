@@ -10,6 +10,7 @@ from lakestats.operators import (aggregate, approx, athletes, body, chances, edi
 from lakestats.operators.recovered_ids import with_recovered_ids
 from lakestats.operators.silver import to_silver
 from lakestats.session import checkpoint_root
+from lakestats.sources.even_scan import even_predicates
 from lakestats.sources.tables import read_table
 
 RESULTS = "athlete_event_results"
@@ -186,3 +187,14 @@ def medal_chances(spark: SparkSession, root: str) -> DataFrame:
     """Chance of a medal and fair odds per entry of the latest edition."""
     checkpoint_root(spark)
     return chances.medal_chances(_results(spark, root), _bio(spark, root))
+
+
+#: Tasks of a parallel read of the results table.
+SCAN_TASKS = 16
+
+
+def even_scan_predicates(spark: SparkSession, root: str) -> DataFrame:
+    """Conditions on the athlete id that split the results evenly over tasks."""
+    parts = even_predicates(_results(spark, root), "athlete_id", SCAN_TASKS)
+    return spark.createDataFrame([(k, *part) for k, part in enumerate(parts, 1)],
+                                 "part_no int, predicate string, rows bigint")

@@ -13,6 +13,8 @@ collapsed rows of ``pairs * value``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,16 +43,34 @@ def complete_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.filter(cond)
 
 
-def gold_pairs(silver_results: DataFrame, silver_bio: DataFrame,
-               by: list[str] | None = None) -> DataFrame:
+#: Biography columns that every gold row averages.
+GOLD_MEASURES = ("weight", "height")
+
+
+def lenient_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The named columns read leniently as numbers; those that ``df`` lacks are
+    passed over."""
+    return df.withColumns({c: lenient_number(c) for c in names if c in df.columns})
+
+
+def present_measures(bio: DataFrame, measures: Iterable[str]) -> list[str]:
+    """Those of the measures that the biographies have; an error if one is missing
+    that the gold table can't do without."""
+    missing = [c for c in GOLD_MEASURES if c not in bio.columns]
+    if missing:
+        raise ValueError(f"the biographies have no column {' and no column '.join(missing)}")
+    return [c for c in measures if c in bio.columns]
+
+
+def gold_pairs(silver_results: DataFrame, silver_bio: DataFrame, by: list[str] | None = None,
+               measures: Iterable[str] = GOLD_MEASURES) -> DataFrame:
     """Collapsed pairs of the gold step: results keys, biography sex and
     lenient measures, ``pairs`` = matching result rows. ``by`` names further
     columns of the results to keep apart."""
-    bio = silver_bio.select("athlete_id", "sex",
-                            lenient_number("height").alias("height"),
-                            lenient_number("weight").alias("weight"))
+    present = present_measures(silver_bio, measures)
+    bio = lenient_columns(silver_bio.select("athlete_id", "sex", *present), present)
     return pair_counts(silver_results, [*(by or []), "sport", "medal", "country_noc"], bio,
-                       ["sex", "height", "weight"])
+                       ["sex", *present])
 
 
 def gold_avg_stats(silver_results: DataFrame, silver_bio: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 
 from lakestats.config import TopicSpec
 from lakestats.functions import nan_to_null_columns
-from lakestats.functions.messages import is_whole_json, object_text, quarantine_reason
+from lakestats.functions.messages import (is_whole_json, object_text, quarantine_reason,
+                                          without_repeated_fields)
 from lakestats.plans.feeder import publish_table
 from lakestats.sinks.topics import publish
 
@@ -67,7 +68,7 @@ def repaired_messages(messages: DataFrame) -> DataFrame:
     ``athlete_id`` is null for those beyond repair."""
     raw = F.col("value").cast("string")
     inner = F.when(is_whole_json(raw) & (F.json_array_length(raw) == 1), F.get_json_object(raw, "$[0]"))
-    text = F.coalesce(object_text("value"), object_text(inner))
+    text = without_repeated_fields(F.coalesce(object_text("value"), object_text(inner)))
     fields = F.from_json(text, "map<string,variant>", {"mode": "PERMISSIVE"})
     found = (messages.where(quarantine_reason("value").isNotNull())
              .select("topic", "partition", "offset", fields.alias("fields"))

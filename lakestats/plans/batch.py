@@ -9,12 +9,14 @@ failing step raises and stops the later ones.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakestats.operators.aggregate import complete_rows, gold_pairs, stamp, weighted_avg
+from lakestats.operators.aggregate import (GOLD_MEASURES, complete_rows, gold_pairs, present_measures,
+                                           stamp, weighted_avg)
 from lakestats.operators.silver import to_silver
 from lakestats.schemas import STATS_KEYS
 from lakestats.sinks.layers import write_layer
@@ -25,8 +27,6 @@ log = logging.getLogger(__name__)
 
 BATCH_TABLES = ("athlete_bio", "athlete_event_results")
 GOLD_TABLE = "avg_stats"
-# Medal texts with the most gold groups, as the gold step reports them.
-MEDALS_REPORTED = 20
 # Column for the raw text of landing records that cannot be read.
 MALFORMED = "malformed_record"
 
@@ -113,40 +113,38 @@ def bronze_to_silver(spark: SparkSession, lake_root: str,
     return report
 
 
-def gold_plan(silver_results: DataFrame, silver_bio: DataFrame
-              ) -> tuple[DataFrame, Observation, Observation]:
-    """Gold ``avg_stats`` with observations of joined and complete pairs."""
+def gold_plan(silver_results: DataFrame, silver_bio: DataFrame,
+              measures: Iterable[str] = GOLD_MEASURES) -> tuple[DataFrame, Observation, Observation]:
+    """Gold ``avg_stats`` with observations of joined and complete pairs. Further
+    ``measures`` are averaged if the biographies have them."""
     joined_obs, complete_obs = Observation("joined"), Observation("complete")
-    pairs = gold_pairs(silver_results, silver_bio).observe(
+    pairs = gold_pairs(silver_results, silver_bio, measures=measures).observe(
         joined_obs, F.coalesce(F.sum("pairs"), F.lit(0)).alias("rows"))
     complete = complete_rows(pairs, ["weight", "height", "sport", "medal", "sex",
                                      "country_noc"]).observe(
         complete_obs, F.coalesce(F.sum("pairs"), F.lit(0)).alias("rows"))
-    gold = stamp(complete.groupBy(*STATS_KEYS).agg(
-        weighted_avg("weight").alias("avg_weight"),
-        weighted_avg("height").alias("avg_height")))
+    gold = stamp(complete.groupBy(*STATS_KEYS).agg(*(
+        weighted_avg(c).alias(f"avg_{c}") for c in present_measures(silver_bio, measures))))
     return gold, joined_obs, complete_obs
 
 
-def silver_to_gold(spark: SparkSession, lake_root: str,
-                   report: StageReport | None = None) -> StageReport:
+def silver_to_gold(spark: SparkSession, lake_root: str, report: StageReport | None = None,
+                   measures: Iterable[str] = GOLD_MEASURES) -> StageReport:
     """Join the silver tables, average per group and write gold; fails when
     a silver table is missing. The group count per medal is reported from
-    the written table."""
+    the written table. ``measures`` names the numeric columns of the biographies."""
     report = report or StageReport()
     bio = read_layer(spark, lake_root, "silver", "athlete_bio", missing="fail")
     results = read_layer(spark, lake_root, "silver", "athlete_event_results", missing="fail")
-    gold, joined_obs, complete_obs = gold_plan(results, bio)
+    gold, joined_obs, complete_obs = gold_plan(results, bio, measures)
     gold, gold_obs = _count(gold, "gold")
     path = write_layer(gold, lake_root, "gold", GOLD_TABLE)
     report.counts["joined"] = joined_obs.get["rows"]
     report.counts["complete"] = complete_obs.get["rows"]
     report.counts["gold"] = gold_obs.get["rows"]
     report.schemas[("gold", GOLD_TABLE)] = _schema(spark.read.parquet(path))
-    for row in (medal_distribution(spark.read.parquet(path))
-                .orderBy(F.desc("groups"), "medal").take(MEDALS_REPORTED)):
-        report.counts[f"gold:{row[0]}"] = row[1]
-        log.info("gold groups with medal %s: %d", row[0], row[1])
+    for medal, groups in report_medals(spark.read.parquet(path)):
+        report.counts[f"gold:{medal}"] = groups
     log.info("gold: %d pairs joined, %d complete, %d groups", report.counts["joined"],
              report.counts["complete"], report.counts["gold"])
     return report
@@ -157,6 +155,13 @@ def medal_distribution(gold: DataFrame) -> DataFrame:
     return gold.groupBy("medal").agg(F.count(F.lit(1)).alias("groups"))
 
 
+def report_medals(gold: DataFrame) -> Iterator[tuple[str, int]]:
+    """Log and give the number of gold groups of every medal text, most first."""
+    for medal, groups in medal_distribution(gold).orderBy(F.desc("groups"), "medal").toLocalIterator():
+        log.info("gold groups with medal %s: %d", medal, groups)
+        yield medal, groups
+
+
 def run_batch(spark: SparkSession, landing_root: str, lake_root: str,
               tables: tuple[str, ...] = BATCH_TABLES,
               null_texts: dict[str, str] | None = None) -> StageReport:

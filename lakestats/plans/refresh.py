@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakestats.operators.aggregate import complete_rows, gold_pairs
 from lakestats.operators.silver import to_silver
-from lakestats.plans.batch import GOLD_TABLE, MEDALS_REPORTED, medal_distribution
+from lakestats.plans.batch import GOLD_TABLE, report_medals
 from lakestats.schemas import STATS_KEYS
 from lakestats.sinks.keyed import KeyedTable
 from lakestats.sinks.layers import write_layer
@@ -63,6 +63,6 @@ def deliver(spark: SparkSession, lake_root: str, delivery: DataFrame, silver_bio
         F.sum("n").alias("n"), F.max(F.when(F.col("n") > 0, F.col("edition_id"))).alias("last_edition_id"),
         F.max("delivered_at").alias("timestamp")).where("n > 0"))
     gold = spark.read.parquet(write_layer(gold, lake_root, "gold", GOLD_TABLE))
-    for row in medal_distribution(gold).orderBy(F.desc("groups"), "medal").take(MEDALS_REPORTED):
-        log.info("gold groups with medal %s: %d", *row)
+    for _ in report_medals(gold):
+        pass
     return gold

@@ -90,3 +90,22 @@ def test_semantics_divergence_matches_null_keys(spark):
                    (None, "No Medal", None, None): ("stream_only", None, None)}
     twice = semantics_divergence(stream, stream).collect()
     assert len(twice) == 3 and {r["presence"] for r in twice} == {"both"}
+
+
+def test_gold_averages_the_numeric_columns_there_are(spark):
+    # Made-up athletes with a further measure; 21 medal texts.
+    lake = tempfile.mkdtemp(prefix="lake-")
+    bio = spark.createDataFrame([(1, "Male", "180 cm", "80", "190"), (2, "Male", "170", "70", None)],
+                                "athlete_id long, sex string, height string, weight string, arm_span string")
+    results = spark.createDataFrame([(a, "Rowing", f"medal {m}", "NOR") for a in (1, 2) for m in range(21)],
+                                    "athlete_id long, sport string, medal string, country_noc string")
+    write_layer(bio, lake, "silver", "athlete_bio")
+    write_layer(results, lake, "silver", "athlete_event_results")
+    report = plans.silver_to_gold(spark, lake, measures=("weight", "height", "arm_span", "reach"))
+    assert sum(name.startswith("gold:") for name in report.counts) == 21
+    gold = spark.read.parquet(f"{lake}/gold/avg_stats")
+    assert gold.columns[4:-1] == ["avg_weight", "avg_height", "avg_arm_span"]
+    assert {tuple(r)[4:7] for r in gold.collect()} == {(75.0, 175.0, 190.0)}
+    write_layer(bio.drop("weight"), lake, "silver", "athlete_bio")
+    with pytest.raises(ValueError, match="no column weight"):
+        plans.silver_to_gold(spark, lake)

@@ -123,6 +123,16 @@ def test_missing_rows_are_sent_once(spark):
     assert missing_rows(table, both).count() == 0
 
 
+def test_repeated_fields_keep_the_last(spark):
+    values = ['{"athlete_id":"5","sport":"a","sport":"b","x":{"k":1}}', '{"athlete_id":"1","athlete_id":"7"}',
+              '[{"athlete_id":3,"medal":"é","medal":"é"}]', '{"athlete_id":"8","x":1.50}']
+    got = repaired_messages(_messages(spark, values)).orderBy("offset").collect()
+    assert [r["athlete_id"] for r in got] == [5, 7, 3, 8] and got[0]["sport"] == "b"
+    assert [json.loads(r["value"]) for r in got] == [
+        {"athlete_id": 5, "sport": "b", "x": {"k": 1}}, {"athlete_id": 7}, {"athlete_id": 3, "medal": "é"},
+        {"athlete_id": 8, "x": 1.5}]
+
+
 def test_repaired_messages(spark):
     # Made-up messages that the stream cannot use, with and without a readable id.
     values = ['{"athlete_id": "0123", "sport": "a", "x": {"y": [1, null]}, "medal": 5}', '{"athlete_id": 7.0, "event": "é"}',
