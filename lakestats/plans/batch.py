@@ -20,7 +20,7 @@ from lakestats.operators.aggregate import (GOLD_MEASURES, complete_rows, gold_pa
 from lakestats.operators.silver import to_silver
 from lakestats.schemas import STATS_KEYS
 from lakestats.sinks.layers import write_layer
-from lakestats.sources.landing import read_landing_csv
+from lakestats.sources.landing import read_landing_csv, read_split_csv
 from lakestats.sources.layers import read_layer
 
 log = logging.getLogger(__name__)
@@ -54,20 +54,24 @@ def _schema(df: DataFrame) -> list[tuple[str, str]]:
 
 def landing_to_bronze(spark: SparkSession, landing_root: str, lake_root: str,
                       tables: tuple[str, ...] = BATCH_TABLES, multiline: bool = True,
-                      report: StageReport | None = None,
-                      null_texts: dict[str, str] | None = None) -> StageReport:
+                      report: StageReport | None = None, null_texts: dict[str, str] | None = None,
+                      stray_quotes: bool = False) -> StageReport:
     """Read ``<landing_root>/<table>`` CSV files (header, inferred types)
     and write them unchanged as bronze Parquet tables. Records with too few or
     too many fields go to the quarantine layer, with their raw text.
 
-    ``multiline`` lets quoted fields hold line breaks (each file is then
-    read by one task; landing files are written in bounded sizes).
+    ``multiline`` lets quoted fields hold line breaks. Large files are read by
+    several tasks all the same, unless they have ``stray_quotes``, single ones in
+    fields that are not quoted; then each file is read by one task.
     ``null_texts`` names, per table, the text that stands for a null.
     """
     report = report or StageReport()
     for table in tables:
-        df = read_landing_csv(spark, f"{landing_root.rstrip('/')}/{table}", multiline=multiline,
-                              null_text=(null_texts or {}).get(table, ""), malformed=MALFORMED)
+        path, null_text = f"{landing_root.rstrip('/')}/{table}", (null_texts or {}).get(table, "")
+        if multiline and not stray_quotes:
+            df = read_split_csv(spark, path, null_text=null_text, malformed=MALFORMED)
+        else:
+            df = read_landing_csv(spark, path, multiline=multiline, null_text=null_text, malformed=MALFORMED)
         obs = Observation(f"landing_{table}")
         sound = F.col(MALFORMED).isNull()
         observed = df.observe(obs, F.count_if(sound).alias("rows"), F.count_if(~sound).alias("malformed"))

@@ -7,9 +7,8 @@
 a line starts a record when the number of double quotes before it in its
 file is even. That parity is a prefix sum over the file, computed in two
 levels (within blocks of lines, then over block totals) so that no file is
-ever handled by a single task, however large it is. Lines are then grouped
-by the first line of their record and split into fields with one native
-regular expression.
+ever handled by a single task, however large it is. ``read_split_csv`` does the
+same with files that Spark reads in byte ranges.
 """
 
 from __future__ import annotations
@@ -64,6 +63,46 @@ def _unquote(token: Column) -> Column:
     return F.when(value != "", value)
 
 
+def _in_order(parts: str, text: str) -> Column:
+    """The texts of a list of structs, in the order of their first field."""
+    return F.array_join(F.transform(F.array_sort(parts), lambda part: part[text]), "\n")
+
+
+def _assembled(lines: DataFrame) -> DataFrame:
+    """CSV records (``file_name, first, raw, is_header``) of physical lines.
+
+    ``lines`` has ``file_name, block, at, line``: blocks of bounded size follow each
+    other in a file, and so do the lines of a block by ``at``, which is unique in its
+    file. ``first`` is that of the record's first line. The text is shuffled once, by
+    block; only records that go over the end of a block are put together after it.
+    """
+    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
+    lines = lines.withColumn("odd", F.pmod(quotes, F.lit(2)))
+    in_file = Window.partitionBy("file_name")
+    earlier = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("file_name", "block").agg(F.sum("odd").alias("odd_lines"), F.min("at").alias("start"))
+              .select("file_name", "block", F.coalesce(F.sum("odd_lines").over(earlier), F.lit(0)).alias("before"),
+                      F.min_by("start", "block").over(in_file).alias("header")))
+
+    # A line starts a record if the quotes before it in the file are even.
+    so_far = Window.partitionBy("file_name", "block").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    closed = F.pmod(F.col("before") + F.sum("odd").over(so_far) - F.col("odd"), F.lit(2)) == 0
+    started = (lines.join(blocks, ["file_name", "block"]).withColumn("begins", F.when(closed, F.col("at")))
+               .withColumn("first", F.max("begins").over(so_far)))
+    pieces = started.groupBy("file_name", "block", "first").agg(
+        F.collect_list(F.struct("at", "line")).alias("parts"), F.sum("odd").alias("odd"),
+        F.first("header").alias("header")).withColumn("raw", _in_order("parts", "line"))
+
+    whole = F.col("first").isNotNull() & (F.pmod("odd", F.lit(2)) == 0)
+    by_block = in_file.orderBy("block", F.col("first").asc_nulls_first())
+    crossing = (pieces.where(~whole).withColumn("first", F.last("first", ignorenulls=True).over(by_block))
+                .groupBy("file_name", "first")
+                .agg(F.collect_list(F.struct("block", "raw")).alias("parts"), F.first("header").alias("header"))
+                .withColumn("raw", _in_order("parts", "raw")))
+    columns = ["file_name", "first", "raw", (F.col("first") == F.col("header")).alias("is_header")]
+    return pieces.where(whole).select(*columns).unionByName(crossing.select(*columns))
+
+
 def records_from_lines(lines: DataFrame) -> DataFrame:
     """CSV records of landing files given as physical lines.
 
@@ -72,55 +111,62 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
     removed from each line), ``fields`` the field texts (empty -> null,
     quotes removed) and ``is_header`` marks the first record of each file.
     """
-    base = lines.select(
-        "file_name", "line_number",
-        F.regexp_replace("line", r"\r\z", "").alias("line"),
-    ).withColumn(
-        "parity", F.pmod(F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit(""))), F.lit(2))
-    ).withColumn("block", F.floor(F.col("line_number") / BLOCK_LINES))
-
-    # Level 1: quote parity and first line per block, prefix over the blocks
-    # of each file (a file has few blocks, so this window is small).
-    by_file = Window.partitionBy("file_name").orderBy("block")
-    blocks = (base.groupBy("file_name", "block")
-              .agg(F.sum("parity").alias("block_parity"), F.min("line_number").alias("block_min"))
-              .withColumn("parity_before",
-                          F.coalesce(F.sum("block_parity").over(
-                              by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .withColumn("file_min", F.min("block_min").over(Window.partitionBy("file_name")))
-              .select("file_name", "block", "parity_before", "file_min"))
-
-    # Level 2: prefix within the block (bounded by BLOCK_LINES rows).
-    in_block = Window.partitionBy("file_name", "block").orderBy("line_number")
-    running = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    marked = (base.join(blocks, ["file_name", "block"])
-              .withColumn("open_before",
-                          F.pmod(F.col("parity_before") + F.sum("parity").over(running)
-                                 - F.col("parity"), F.lit(2)))
-              .withColumn("start_line", F.when(F.col("open_before") == 0, F.col("line_number")))
-              .withColumn("start_in_block", F.max("start_line").over(running)))
-
-    # Lines before the first record start of a block continue the last
-    # record started in an earlier block.
-    last_starts = (marked.groupBy("file_name", "block")
-                   .agg(F.max("start_line").alias("block_last_start"))
-                   .withColumn("carried", F.max("block_last_start").over(
-                       by_file.rowsBetween(Window.unboundedPreceding, -1)))
-                   .select("file_name", "block", "carried"))
-    assigned = (marked.join(last_starts, ["file_name", "block"])
-                .withColumn("first_line", F.coalesce("start_in_block", "carried")))
-
-    records = (assigned.groupBy("file_name", "first_line")
-               .agg(F.array_sort(F.collect_list(F.struct("line_number", "line"))).alias("parts"),
-                    F.first("file_min").alias("file_min"))
-               .withColumn("raw", F.array_join(F.transform("parts", lambda p: p["line"]), "\n"))
-               .drop("parts"))
+    records = _assembled(lines.select(
+        "file_name", F.floor(F.col("line_number") / BLOCK_LINES).alias("block"),
+        F.col("line_number").alias("at"), F.regexp_replace("line", r"\r\z", "").alias("line")))
     tokens = F.regexp_extract_all(F.col("raw"), F.lit(CSV_FIELD_PATTERN), 1)
-    return records.select(
-        "file_name", "first_line", "raw",
-        F.transform(tokens, _unquote).alias("fields"),
-        (F.col("first_line") == F.col("file_min")).alias("is_header"),
-    )
+    return records.select("file_name", F.col("first").alias("first_line"), "raw",
+                          F.transform(tokens, _unquote).alias("fields"), "is_header")
+
+
+#: Texts of each type, as the CSV reader infers them.
+TYPE_PATTERNS = {
+    "int": r"[+-]?\d+", "bigint": r"[+-]?\d+", "double": r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?",
+    "date": r"\d{4}-\d{2}-\d{2}", "timestamp": r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}.*", "boolean": r"(?i)true|false"}
+#: Types that a column with texts of several of them gets, narrowest first.
+WIDER = [["int", "bigint", "double"], ["date", "timestamp"], ["boolean"]]
+
+
+def _inferred(rows: DataFrame, names: list[str]) -> str:
+    """The schema with the narrowest type that fits all texts of a column."""
+    def kind(text: Column) -> Column:
+        found = F.lit(None)
+        for name, pattern in reversed(TYPE_PATTERNS.items()):
+            found = F.when(text.rlike(f"^(?:{pattern})\\z") & text.try_cast(name).isNotNull(), name).otherwise(found)
+        return F.when(text.isNotNull(), F.coalesce(found, F.lit("string")))
+
+    kinds = rows.agg(*(F.collect_set(kind(F.col(f"`{name}`"))).alias(str(k)) for k, name in enumerate(names))).first()
+    types = []
+    for found in kinds:
+        fitting = next((ladder for ladder in WIDER if found and set(found) <= set(ladder)), ["string"])
+        types.append(max(found, key=fitting.index) if fitting != ["string"] else "string")
+    return ", ".join(f"`{name}` {kind}" for name, kind in zip(names, types))
+
+
+def read_split_csv(spark: SparkSession, path: str, schema: str | None = None,
+                   recursive: bool = True, null_text: str = "", malformed: str | None = None) -> DataFrame:
+    """What ``read_landing_csv`` reads with ``multiline``, but a large file is read by
+    several tasks, in ranges of ``spark.sql.files.maxPartitionBytes``. Quotes outside
+    of quoted fields must be balanced, as the ranges count them."""
+    text = (spark.read.option("recursiveFileLookup", recursive).option("lineSep", "\n").text(path)
+            .select(F.col("_metadata.file_path").alias("file_name"),
+                    F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"),
+                    F.monotonically_increasing_id().alias("row")))
+    records = _assembled(text.select("file_name", "block", F.struct("block", "row").alias("at"), "line"))
+    raw = F.regexp_replace("raw", r"\r\z", "")
+    records = records.where(~F.col("is_header") & (raw != "")).select(raw.alias("raw"))
+    names = spark.read.option("header", True).option("recursiveFileLookup", recursive).csv(path).columns
+    options = {"escape": '"', "nullValue": null_text, "multiLine": "true", "mode": "PERMISSIVE"}
+
+    if malformed:
+        options["columnNameOfCorruptRecord"] = malformed
+
+    def parsed(fields: str) -> DataFrame:
+        fields += f", `{malformed}` string" if malformed else ""
+        # As rows of a generator, a record is parsed once and not once per column.
+        return records.select(F.inline(F.array(F.from_csv("raw", fields, options))))
+
+    return parsed(schema or _inferred(parsed(", ".join(f"`{name}` string" for name in names)), names))
 
 
 def well_formed_records(records: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -117,3 +117,44 @@ def test_upsert_file_by_file_equals_all_at_once(spark):
     a = sorted(tuple(r) for r in current_bio(spark, together).collect())
     b = sorted(tuple(r) for r in current_bio(spark, apart).collect())
     assert a == b and [r[1] for r in a] == ["New", "Keep"]
+
+
+@pytest.fixture
+def small_ranges(spark):
+    """Files are read in ranges of 30 kB, each by its own task."""
+    settings = {"spark.sql.files.maxPartitionBytes": "30000", "spark.sql.files.openCostInBytes": "30000"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_one_large_file_is_read_in_ranges(spark, sf001, small_ranges):
+    """Same types and rows as from a task per file, malformed records included."""
+    folder = tempfile.mkdtemp()
+    lines = read_table(spark, sf001, "bio_landing_lines").orderBy("file_name", "line_number").collect()
+    for name in {r.file_name for r in lines}:
+        with open(f"{folder}/{name.replace('/', '-')}", "w", newline="") as file:
+            file.writelines(f"{r.line}\n" for r in lines if r.file_name == name)
+    whole = landing_source.read_landing_csv(spark, folder, multiline=True, malformed="bad")
+    split = landing_source.read_split_csv(spark, folder, malformed="bad")
+    assert spark.read.text(folder).rdd.getNumPartitions() > 20
+    assert split.schema == whole.schema
+    rows = [sorted(map(str, df.drop("bad").collect())) for df in (split, whole)]
+    assert rows[0] == rows[1] and len(rows[0]) > 2000
+    bad = [[r for r in df.collect() if r.bad is not None] for df in (split, whole)]
+    assert len(bad[0]) == len(bad[1]) > 0
+
+
+def test_types_are_inferred_as_by_the_csv_reader(spark, small_ranges):
+    folder = tempfile.mkdtemp()
+    # Made-up rows with line breaks, empty fields and one type a column.
+    with open(f"{folder}/a.csv", "w", newline="") as file:
+        file.write("i,l,d,day,time,b,s,none,nan\n" + "".join(
+            f'{k},{k * 10**10},{k}.5,2026-01-{k % 28 + 1:02d},2026-01-01 10:00:{k % 60:02d},{"tf"[k % 2] == "t"},'
+            f'"x\n""{k}"", y",,{"nan" if k % 9 == 0 else k}\n' for k in range(3000)))
+    whole, split = (read(spark, folder) for read in (
+        lambda *a: landing_source.read_landing_csv(*a, multiline=True), landing_source.read_split_csv))
+    assert split.schema == whole.schema and split.exceptAll(whole).count() == 0 and split.count() == 3000
