@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakestats.functions import nan_to_null_columns, place, status, tied
-from lakestats.operators import (aggregate, approx, athletes, body, chances, editions, enrich,
-                                 medals, quality, teams)
+from lakestats.operators import (aggregate, approx, athletes, body, chances, complete_measures,
+                                 editions, enrich, medalist_build, medals, quality, ratings, teams)
 from lakestats.operators.recovered_ids import with_recovered_ids
 from lakestats.operators.silver import to_silver
-from lakestats.session import checkpoint_root
+from lakestats.session import checkpoint_root, work_dir
 from lakestats.sources.even_scan import even_predicates
 from lakestats.sources.tables import read_table
 
@@ -198,3 +198,19 @@ def even_scan_predicates(spark: SparkSession, root: str) -> DataFrame:
     parts = even_predicates(_results(spark, root), "athlete_id", SCAN_TASKS)
     return spark.createDataFrame([(k, *part) for k, part in enumerate(parts, 1)],
                                  "part_no int, predicate string, rows bigint")
+
+
+def build_among_medalists(spark: SparkSession, root: str) -> DataFrame:
+    """Height and weight of every athlete against those of the sport's medalists."""
+    return medalist_build.build_among_medalists(_results(spark, root), _bio(spark, root))
+
+
+def athlete_rating_history(spark: SparkSession, root: str) -> DataFrame:
+    """Rating of every athlete per sport before and after each edition."""
+    return ratings.rating_history(_results(spark, root), work_dir(spark, "ratings"))
+
+
+def complete_bio_measures(spark: SparkSession, root: str) -> DataFrame:
+    """A height and a weight for every athlete, read or estimated."""
+    checkpoint_root(spark)
+    return complete_measures.complete_measures(_bio(spark, root), _results(spark, root))

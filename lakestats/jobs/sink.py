@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestats.operators import sink_reports as ops
+from lakestats.plans.repair import repair_stats, target_stats
 from lakestats.schemas import STATS_KEYS
 from lakestats.session import work_dir
 from lakestats.sinks.keyed import KeyedTable
@@ -49,3 +50,9 @@ def stats_sink_upsert_by_key(spark: SparkSession, root: str) -> DataFrame:
     table.merge(sink.where(~newer), 0)
     table.merge(sink.where(newer), 1)
     return table.current(spark).select(*sink.columns)
+
+
+def repair_statistics_table(spark: SparkSession, root: str) -> DataFrame:
+    """What the statistics table holds wrongly by the topic, and its repair."""
+    target = target_stats(read_table(spark, root, "result_messages"), read_table(spark, root, "athlete_bio"))
+    return repair_stats(target, read_table(spark, root, "enriched_athlete_stats"), work_dir(spark, "repaired-stats"))
