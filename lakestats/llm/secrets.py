@@ -32,30 +32,45 @@ BASE = ("assign", "access", "hex")
 #: From so many owners on, a value is a widely copied example.
 COPIED_OWNERS = 3
 
+#: Matches in one list; few enough that adding to it costs little.
+CHUNK = 128
+
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:bigint>>"
 
 
 def _spans(text: Column, rank: int) -> Column:
     """Spans of one kind. Matches are the gaps between the pieces of a split,
-    so their offsets are running sums of lengths."""
+    so their offsets are running sums of lengths.
+
+    A running sum adds to a list, which copies it. So the matches are taken in
+    chunks, whose lists are short, and these are joined once."""
     kind, pattern, group, least, hint = KINDS[rank]
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     secrets = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("piece"), hits.alias("hit"),
                          secrets.alias("secret"))
-    step = F.aggregate(
-        parts,
-        F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("found")),
-        lambda state, part: F.struct(
-            (state["at"] + F.length(part["piece"])
-             + F.coalesce(F.length(part["hit"]), F.lit(0))).alias("at"),
-            F.when(F.length(part["secret"]) >= least, F.concat(state["found"], F.array(F.struct(
-                (state["at"] + F.length(part["piece"])).alias("start"), F.lit(rank).alias("rank"),
-                (state["at"] + F.length(part["piece"]) + F.length(part["hit"])).alias("end"),
-                F.lit(kind).alias("kind"), F.xxhash64(part["secret"]).alias("value"),
-            )))).otherwise(state["found"]).alias("found")),
-        lambda state: state["found"])
-    return F.when(text.rlike(hint), step).otherwise(F.array().cast(_SPAN))
+
+    def add_match(state: Column, part: Column) -> Column:
+        start = state["at"] + F.length(part["piece"])
+        end = start + F.coalesce(F.length(part["hit"]), F.lit(0))
+        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
+                        F.lit(kind).alias("kind"), F.xxhash64(part["secret"]).alias("value"))
+        return F.struct(end.alias("at"), F.when(F.length(part["secret"]) >= least, F.concat(
+            state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
+
+    def add_chunk(state: Column, chunk: Column) -> Column:
+        found = F.aggregate(chunk, F.struct(state["at"].alias("at"), F.array().cast(_SPAN).alias("found")), add_match)
+        # As the only element of a list, the result is worked out once and used twice.
+        return F.transform(F.array(found), lambda new: F.struct(
+            new["at"].alias("at"), F.concat(state["chunks"], F.array(new["found"])).alias("chunks")))[0]
+
+    def all_spans(matches: Column) -> Column:
+        chunks = F.transform(F.sequence(F.lit(1), F.size(matches), F.lit(CHUNK)),
+                             lambda first: F.slice(matches, first, CHUNK))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("chunks"))
+        return F.aggregate(chunks, start, add_chunk, lambda state: F.flatten(state["chunks"]))
+
+    return F.when(text.rlike(hint), F.transform(F.array(parts), all_spans)[0]).otherwise(F.array().cast(_SPAN))
 
 
 def candidates(docs: DataFrame) -> DataFrame:
