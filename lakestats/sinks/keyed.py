@@ -9,13 +9,13 @@ the time of the merge.
 
 Only the changed rows are written per merge. ``compact`` writes the current
 rows as a new generation; readers and later merges use the newest generation
-only, so reads stop growing with the number of merges. Former generations stay
-on disk for the store's retention rules to remove.
+only, so reads stop growing with the number of merges, and a merge reads nothing
+but the list of compactions. Former generations stay on disk for the store's
+retention rules to remove.
 """
 
 from __future__ import annotations
 
-import re
 import time
 from dataclasses import dataclass
 
@@ -28,6 +28,19 @@ from lakestats.operators.sink_reports import latest_per_key
 GENERATION, WRITER, VERSION, MERGED_AT = "generation", "writer", "version", "merged_at"
 
 
+#: List of the finished compactions; Spark passes over the name when it reads the table.
+COMPACTIONS = "_compactions"
+
+
+def _read_if_there(spark: SparkSession, path: str, base: str | None = None) -> DataFrame | None:
+    try:
+        return (spark.read.option("basePath", base) if base else spark.read).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A folder table keyed by ``keys``; the row with the greatest
@@ -37,17 +50,10 @@ class KeyedTable:
     keys: tuple[str, ...]
     order: tuple[str, ...] = ()
 
-    def _read(self, spark: SparkSession) -> tuple[int, DataFrame | None]:
-        """The newest generation and its rows."""
-        try:
-            rows = spark.read.parquet(self.path)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return 0, None
-            raise
-        newest = max((int(n) for file in rows.inputFiles()
-                      for n in re.findall(rf"/{GENERATION}=(\d+)/", file)), default=0)
-        return newest, rows.where(F.col(GENERATION) == newest).drop(GENERATION)
+    def _newest(self, spark: SparkSession) -> int:
+        """The generation that the last compaction finished."""
+        done = _read_if_there(spark, f"{self.path}/{COMPACTIONS}")
+        return 0 if done is None else done.agg(F.max(GENERATION)).first()[0]
 
     def _write(self, rows: DataFrame, generation: int, writer: str, version: int) -> None:
         (rows.withColumn(MERGED_AT, F.lit(time.time_ns()))
@@ -58,12 +64,13 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, version: int, writer: str = "merge") -> None:
         """Write ``rows`` as ``version`` of ``writer`` (replacing an earlier write of it)."""
-        self._write(rows, self._read(rows.sparkSession)[0], writer, version)
+        self._write(rows, self._newest(rows.sparkSession), writer, version)
 
     def log(self, spark: SparkSession) -> DataFrame | None:
         """All rows written since the last compaction, with writer, version and
         time of the merge, or None before any merge."""
-        return self._read(spark)[1]
+        rows = _read_if_there(spark, f"{self.path}/{GENERATION}={self._newest(spark)}", self.path)
+        return None if rows is None else rows.drop(GENERATION)
 
     def current(self, spark: SparkSession) -> DataFrame | None:
         """The latest row per key."""
@@ -78,4 +85,7 @@ class KeyedTable:
         is under way: a merge into the former generation would be lost."""
         current = self.current(spark)
         if current is not None:
-            self._write(current, self._read(spark)[0] + 1, "compaction", 0)
+            newest = self._newest(spark) + 1
+            self._write(current, newest, "compaction", 0)
+            spark.createDataFrame([(newest,)], f"{GENERATION} int").write.mode("append").parquet(
+                f"{self.path}/{COMPACTIONS}")

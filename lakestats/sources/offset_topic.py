@@ -60,8 +60,10 @@ def _chunks(files: fs.FileSystem, path: str) -> Iterator[tuple[Slot, Chunk]]:
             group = parquet.metadata.row_group(k)
             if not group.num_rows:
                 continue
-            stats = {name: group.column(names.index(name)).statistics
-                     for name in ("topic", "partition", "offset", "timestamp")}
+            columns = {name: group.column(names.index(name)) for name in ("topic", "partition", "offset", "timestamp")}
+            # Times in the older format have no statistics that can be read.
+            stats = {name: None if column.physical_type == "INT96" else column.statistics
+                     for name, column in columns.items()}
             if all(s is not None and s.has_min_max for s in stats.values()) and all(
                     stats[name].min == stats[name].max for name in ("topic", "partition")):
                 newest = stats["timestamp"].max

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 AVAILABLE_NOW = "available-now"
 
@@ -48,24 +49,47 @@ def drain(query: StreamingQuery) -> StreamingQuery:
 
 
 class MetricsCollector(StreamingQueryListener):
-    """Sums named observed metrics (``DataFrame.observe``) over all
-    micro-batches of the queries it watches."""
+    """What the micro-batches of the watched queries report: messages read, observed
+    metrics (``DataFrame.observe``), and rows that came too late for a watermark.
+
+    Spark tells listeners some time after a batch. ``complete`` takes what is missing
+    from the query itself, so that nothing is lost when it has ended."""
 
     def __init__(self) -> None:
         self._lock = threading.Lock()
-        self.totals: dict[str, dict[str, int]] = defaultdict(lambda: defaultdict(int))
-        self.batches: dict[str, int] = defaultdict(int)
+        self._batches: dict[tuple[str, int], dict[str, dict[str, int]]] = {}
+
+    def add(self, progress: StreamingQueryProgress) -> None:
+        if progress.numInputRows == 0 and not progress.observedMetrics:
+            return  # waiting for data, under the number of the last batch
+        counts = {name: {key: int(value or 0) for key, value in row.asDict().items()}
+                  for name, row in (progress.observedMetrics or {}).items()}
+        counts["progress"] = {"batches": 1, "messages": progress.numInputRows, "too_late": sum(
+            state.numRowsDroppedByWatermark for state in progress.stateOperators)}
+        with self._lock:
+            self._batches[str(progress.runId), progress.batchId] = counts
+
+    def complete(self, query: StreamingQuery) -> MetricsCollector:
+        for progress in query.recentProgress:
+            self.add(progress)
+        return self
+
+    @property
+    def totals(self) -> dict[str, dict[str, int]]:
+        """Sums over all micro-batches, by name of the metric and of its column."""
+        totals: dict[str, dict[str, int]] = defaultdict(lambda: defaultdict(int))
+        with self._lock:
+            for counts in self._batches.values():
+                for name, row in counts.items():
+                    for key, value in row.items():
+                        totals[name][key] += value
+        return totals
 
     def onQueryStarted(self, event) -> None:
         pass
 
     def onQueryProgress(self, event) -> None:
-        progress = event.progress
-        with self._lock:
-            self.batches[str(progress.id)] += 1
-            for name, row in (progress.observedMetrics or {}).items():
-                for key, value in row.asDict().items():
-                    self.totals[name][key] += int(value or 0)
+        self.add(event.progress)
 
     def onQueryIdle(self, event) -> None:
         pass

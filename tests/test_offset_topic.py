@@ -12,7 +12,8 @@ from lakestats.jobs import stream
 from lakestats.sources.tables import read_table
 from lakestats.sources.topics import stream_topic
 from lakestats.streaming.replay import replay_log, start_replay
-from lakestats.streaming.runner import drain
+from lakestats.streaming.runner import MetricsCollector, drain
+from lakestats.streaming.tables import hourly_table, start_hourly_counts
 
 NOON = datetime(2026, 2, 1, 12, tzinfo=timezone.utc)
 
@@ -93,3 +94,25 @@ def test_replay_job(spark, sf001):
         for t in r.taken:
             first.setdefault(t.partition, t.first_offset)
     assert first == wanted
+
+
+def test_rows_that_come_too_late_are_counted(spark):
+    """Also when no listener was told of a batch."""
+    work = tempfile.mkdtemp()
+    spec = TopicSpec("t", path=f"{work}/topic", max_offsets_per_trigger=60)
+    write_messages(spark, spec.path, [0, 1])
+    collector = MetricsCollector()
+
+    def count():
+        query = start_hourly_counts(spark, spec, f"{work}/table", f"{work}/checkpoint", "0 seconds")
+        return collector.complete(drain(query)).totals["progress"]
+
+    assert count()["too_late"] == 0
+    write_messages(spark, spec.path, [9001])  # more than six days later
+    count()
+    late = spark.read.parquet(spec.path).where("offset = 1").selectExpr(
+        "topic", "partition", "9002L as offset", "key", "value", "timestamp", "timestamp_type")
+    late.write.mode("append").parquet(spec.path)
+    counts = count()
+    assert counts["too_late"] == 1 and counts["messages"] == 5
+    assert hourly_table(f"{work}/table").current(spark).agg({"messages": "sum"}).first()[0] == 4
