@@ -25,6 +25,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from lakestats.llm.batches import bound_batches
+from lakestats.operators import skew
+from lakestats.session import work_dir
 
 #: A template class spans at least so many pages, this share of the host's
 #: pages, and so many tokens.
@@ -164,20 +166,22 @@ def host_of(url: Column) -> Column:
 def templates(pages: DataFrame) -> DataFrame:
     """Per host the tokens of its template.
 
-    Tokens are counted with partial sums, so one host may hold most pages. A
-    template has few tokens: each is on ``MIN_SHARE`` of the host's pages.
+    Tokens are counted with partial sums, so one host may hold most pages. Only those
+    on ``MIN_SHARE`` of the host's pages form classes: few, however many pages there are.
     """
     seen = (pages.where("html is not null").select(host_of(F.col("url")).alias("host"), "html")
             .mapInPandas(_tokens, "host string, token long, vector long")
             .groupBy("host", "token")
             .agg(F.bit_xor("vector").alias("vector"), F.count(F.lit(1)).alias("pages"))
             .where(F.col("pages") >= MIN_PAGES))
-    classes = seen.groupBy("host", "vector", "pages").agg(F.collect_list("token").alias("tokens"))
-    whole = classes.groupBy("host").agg(F.max("pages").alias("all"), F.collect_list(
-        F.struct("pages", "tokens")).alias("classes"))
-    valid = F.filter("classes", lambda c: (c["pages"] >= MIN_SHARE * F.col("all"))
-                     & (F.size(c["tokens"]) >= MIN_TOKENS))
-    return whole.select("host", F.flatten(F.transform(valid, lambda c: c["tokens"])).alias("template"))
+    path = work_dir(pages.sparkSession, "page-tokens")
+    seen.write.parquet(path)
+    seen = pages.sparkSession.read.parquet(path)
+    whole = seen.where(F.col("token") == 0).select("host", F.col("pages").alias("all"))
+    classes = (seen.join(whole, "host").where(F.col("pages") >= MIN_SHARE * F.col("all"))
+               .groupBy("host", "vector", "pages").agg(F.collect_list("token").alias("tokens"))
+               .where(F.size("tokens") >= MIN_TOKENS))
+    return classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
 
 
 def main_text(html: str | None, template: set[int]) -> str:
@@ -195,9 +199,15 @@ def _extract(html: pd.Series, template: pd.Series) -> pd.Series:
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
-    """Per page its main text and the length of it."""
+    """Per page its main text and the length of it.
+
+    Pages meet the template of their host in a join; those of hosts with many pages
+    are dealt over several tasks, each with a copy of the template."""
     bound_batches(pages.sparkSession)
     rows = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    found = rows.join(templates(pages), "host", "left").select(
+    hot = skew.hot_keys(rows, "host")
+    salted = skew.salt_rows(rows, "host", hot, skew.DEFAULT_SALTS, by=["page_id", "url"])
+    copies = skew.replicate_hot(templates(pages), "host", hot, skew.DEFAULT_SALTS)
+    found = salted.join(copies, ["host", skew.SALT], "left").select(
         "page_id", "url", F.pandas_udf(_extract, "string")("html", "template").alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))

@@ -1,5 +1,9 @@
 """Main texts of invented pages."""
 
+import random
+from collections import Counter, defaultdict
+
+from lakestats.llm import pages as module
 from lakestats.llm.pages import page_texts
 from tests.llm.texts import by_id
 
@@ -45,3 +49,31 @@ def test_odd_pages(spark):
     assert [rows[k].text for k in range(5)] == ["", "", "plain", "unclosed bold\nnext", ""]
     assert rows[0].n_chars == 0 and len(rows) == len(htmls)
     assert page_texts(pages(spark, [("u", "x")]).limit(0)).count() == 0
+
+
+def test_templates_equal_classes_of_occurrence_vectors(spark):
+    """Classes by definition: tokens that occur equally often on every page of a host."""
+    rng = random.Random(4)
+    rows = []
+    for host, count in (("one", 40), ("two", 9), ("small", 5)):
+        for k in range(count):
+            menu = "".join(f"<li>entry {j}</li>" for j in range(rng.choice([3, 3, 3, 4])))
+            extra = rng.choice(["<p>Sale</p><p>Now</p>", "<p>Sale</p><p>Now</p>", "<p>Sale</p>", ""])
+            rows.append((f"http://{host}.example/{k}", f"<ul>{menu}</ul>{extra}<div>story {rng.random()}</div><p>By us</p>"))
+    got = {r.host: set(r.template) for r in module.templates(pages(spark, rows)).collect()}
+    counts = defaultdict(list)
+    for url, html in rows:
+        tokens = Counter({0: 1})
+        for path, text, _, _ in module.blocks_of(html):
+            tokens.update([module._hash(path), module._hash(text)])
+        counts[url.split("/")[2]].append(tokens)
+    want = {}
+    for host, found in counts.items():
+        classes = defaultdict(list)
+        for token in set().union(*found):
+            classes[tuple(tokens[token] for tokens in found)].append(token)
+        valid = [tokens for vector, tokens in classes.items() if len(tokens) >= module.MIN_TOKENS
+                 and sum(n > 0 for n in vector) >= max(module.MIN_PAGES, module.MIN_SHARE * len(found))]
+        if valid:
+            want[host] = {token for tokens in valid for token in tokens}
+    assert got == want and set(want) == {"one.example", "two.example"}
