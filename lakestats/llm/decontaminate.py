@@ -3,8 +3,8 @@
 Numbers, units after a number and capitalised names inside a sentence become
 typed placeholders, so a question asked again with other values keeps its
 template; a run of names or of numbers is one placeholder. Windows of template
-tokens and windows of the plain words, without regard to case, are looked up
-among those of the benchmark. What they cover of one item close together in a
+tokens and windows of the plain words, without regard to case, are joined with
+those of the benchmark; texts and items that share one are then compared. What they cover of one item close together in a
 text is added up, so words put in or left out in between do not hide it. The
 slots must be consistent there: an original value always turns into the same
 new value.
@@ -22,14 +22,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from lakestats.llm.batches import bound_batches
 from lakestats.llm.words import as_bytes, running_hash, span_hash, window_hashes
+from lakestats.session import work_dir
 
 MIN_TOKENS = 5
 #: Words in a window, by the least length of the item; shorter ones are one window.
@@ -39,10 +41,8 @@ COVERAGE = 0.5
 LEAST_WORDS = 8
 #: So many words of an item as they are count whatever their share.
 LONG_QUOTE = 20
-#: Items in one broadcast; a larger benchmark takes several of them.
-BLOCK_ITEMS = 20_000
-#: First bits of a hash by which most windows are ruled out without a search.
-_BITS = 20
+#: First bits of a hash by which most windows are ruled out before the join.
+FILTER_BITS = 26
 
 UNITS = ("mm cm m km in ft yd mi mg g kg lb oz t ml l s min h hr ms day days week weeks month "
          "months year years hour hours minute minutes second seconds dollar dollars euro euros "
@@ -128,30 +128,40 @@ def _plain(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def _item_windows(t: Template) -> Iterator[tuple[bool, int, np.ndarray, np.ndarray]]:
+    """By template or by words, the length, hashes and places of an item's windows."""
+    size = _window(len(t.words))
+    hashes = window_hashes(t.words, size)
+    yield False, size, hashes, np.arange(len(hashes))
+    if len(t.tokens) >= MIN_TOKENS:
+        size = _window(len(t.tokens))
+        told = np.convolve(t.tokens > 3, np.ones(size, int), "valid") * 2 >= size
+        at = np.flatnonzero(told)
+        yield True, size, window_hashes(t.tokens, size)[at], at
+
+
+@lru_cache(maxsize=4096)
+def _item(text: str | None) -> tuple[Template, list]:
+    t = template(text)
+    return t, list(_item_windows(t)) if len(t.words) else []
+
+
 class Benchmark:
-    """Windows of a block of items, by form (template or words), length and sorted hash."""
+    """Windows of some items, by form (template or words), length and sorted hash."""
 
     def __init__(self, items: list[tuple[int, str]]):
         rows: dict[tuple[bool, int], list[tuple]] = {}
         self.ids, self.values, self.first, self.short = [], [], [], {}
         sizes = []
         for item_id, text in items:
-            t = template(text)
-            if not len(t.words):
+            t, windows = _item(text)
+            if not windows:
                 continue
             k = len(self.ids)
-            size = _window(len(t.words))
-            hashes = window_hashes(t.words, size)
-            rows.setdefault((False, size), []).append(
-                (hashes, np.full(len(hashes), k), np.arange(len(hashes))))
+            for by_template, size, hashes, at in windows:
+                rows.setdefault((by_template, size), []).append((hashes, np.full(len(hashes), k), at))
             if len(t.words) < MIN_TOKENS:
                 self.short[k] = re.compile(rf"(?<!\w){re.escape(_plain(text))}(?!\w)")
-            if len(t.tokens) >= MIN_TOKENS:
-                size = _window(len(t.tokens))
-                told = np.convolve(t.tokens > 3, np.ones(size, int), "valid") * 2 >= size
-                at = np.flatnonzero(told)
-                rows.setdefault((True, size), []).append(
-                    (window_hashes(t.tokens, size)[at], np.full(len(at), k), at))
             self.ids.append(item_id)
             self.values.append(t.values)
             self.first.append(t.first)
@@ -162,20 +172,17 @@ class Benchmark:
             hashes, item, at = map(np.concatenate, zip(*parts))
             order = hashes.argsort(kind="stable")
             if len(order):
-                seen = np.zeros(1 << _BITS, bool)
-                seen[hashes >> np.uint64(64 - _BITS)] = True
-                self.tables[form] = hashes[order], item[order], at[order], seen
+                self.tables[form] = hashes[order], item[order], at[order]
 
     def _hits(self, t: Template) -> np.ndarray:
         """Item, shift between text and item in words, whether by template, window
         length, and place in the text and in the item, per pair of equal windows."""
         found = [np.empty((6, 0), int)]
-        for (by_template, size), (hashes, items, places, seen) in self.tables.items():
+        for (by_template, size), (hashes, items, places) in self.tables.items():
             windows = window_hashes(t.tokens if by_template else t.words, size)
-            hit = np.flatnonzero(seen[windows >> np.uint64(64 - _BITS)])
-            low = np.searchsorted(hashes, windows[hit])
-            equal = hashes[low.clip(max=len(hashes) - 1)] == windows[hit]
-            hit, low = hit[equal], low[equal]
+            low = np.searchsorted(hashes, windows)
+            hit = np.flatnonzero(hashes[low.clip(max=len(hashes) - 1)] == windows)
+            low = low[hit]
             if not len(hit):
                 continue
             times = np.searchsorted(hashes, windows[hit], "right") - low
@@ -241,41 +248,91 @@ class Benchmark:
 _MATCH = "array<struct<item_id:bigint,n_windows:int,coverage:double,new_values:boolean>>"
 
 
-def matched_items(benchmark: DataFrame, text: Column) -> Column:
-    """The benchmark items found in a text, as an array of structs.
-
-    ``benchmark`` (item_id, text) is read in blocks of bounded size; each block
-    is broadcast and joined with the windows of every text.
+def _windows_of_items(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        parts = [pd.DataFrame({"hash": hashes.view(np.int64), "item": key, "by_template": by_template, "size": size})
+                 for key, text in zip(frame["item"], frame["text"]) for by_template, size, hashes, _ in _item(text)[1]]
+        if parts:
+            yield pd.concat(parts).drop_duplicates()
+
+
+def _filter_of(windows: DataFrame) -> np.ndarray:
+    """A set of bits, one for the first ``FILTER_BITS`` bits of each hash: of fixed size,
+    whatever the benchmark holds."""
+    found = windows.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("bit")).selectExpr(
+        "shiftright(bit, 6) as word", "shiftleft(1L, cast(bit & 63 as int)) as mask")
+    rows = found.groupBy("word").agg(F.bit_or("mask").alias("mask")).toPandas()
+    bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    bits[rows["word"].to_numpy(np.int64)] = rows["mask"].to_numpy(np.int64).view(np.uint64)
+    return bits
+
+
+def _possible_windows(forms: list[tuple[bool, int]], bits):
+    """Texts with windows that the benchmark may have, and the hashes of these."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = []
+            for text in frame["text"]:
+                t, hits = template(text), [np.empty(0, np.uint64)]
+                for by_template, size in forms:
+                    hashes = window_hashes(t.tokens if by_template else t.words, size)
+                    bit = hashes >> np.uint64(64 - FILTER_BITS)
+                    hits.append(hashes[bits.value[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) == 1])
+                found.append(np.unique(np.concatenate(hits)).view(np.int64))
+            frame["hashes"] = found
+            yield frame[[len(hashes) > 0 for hashes in found]]
+
+    return run
+
+
+def _verified(texts: pd.Series, items: pd.Series) -> pd.Series:
+    """What ``Benchmark.matches`` finds of the items that share a window with a text."""
+    names = ("item_id", "n_windows", "coverage", "new_values")
+    return pd.Series([[dict(zip(names, match)) for match in Benchmark(
+        [(item_id, item["text"]) for item in found for item_id in item["ids"]]).matches(text)]
+        for text, found in zip(texts, items)], dtype=object)
+
+
+def found_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """(text_key, found) for every text with benchmark items; ``text_key`` is its MD5.
+
+    Windows of the benchmark and of the texts meet in a join. A filter of fixed size
+    is broadcast before it, so that only texts and windows that may match get there.
     """
-    bound_batches(benchmark.sparkSession)
-    sc = benchmark.sparkSession.sparkContext
-    blocks, items = [], []
-    for row in benchmark.select("item_id", "text").toLocalIterator():
-        items.append((row.item_id, row.text))
-        if len(items) == BLOCK_ITEMS:
-            blocks.append(sc.broadcast(Benchmark(items)))
-            items = []
-    blocks.append(sc.broadcast(Benchmark(items)))
-    return F.concat(*(_in_block(block)(text) for block in blocks))
-
-
-def _in_block(block):
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        names = ("item_id", "n_windows", "coverage", "new_values")
-        for texts in batches:
-            yield pd.Series([[dict(zip(names, m)) for m in block.value.matches(t)] for t in texts],
-                            dtype=object)
-
-    run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(run, _MATCH).asNondeterministic()
+    spark = docs.sparkSession
+    bound_batches(spark)
+    items = (benchmark.where("text is not null").groupBy("text").agg(F.collect_list("item_id").alias("ids"))
+             .withColumn("item", F.md5("text")))
+    path = work_dir(spark, "benchmark-windows")
+    (items.select("item", "text").mapInPandas(_windows_of_items, "hash long, item string, by_template boolean, size int")
+     .write.parquet(path))
+    windows = spark.read.parquet(path)
+    # Windows have a dozen lengths at most.
+    forms = [tuple(row) for row in windows.select("by_template", "size").distinct().collect()]
+    bits = spark.sparkContext.broadcast(_filter_of(windows))
+
+    path = work_dir(spark, "possible-windows")
+    (docs.where("text is not null").select(F.md5("text").alias("text_key"), "text")
+     .mapInPandas(_possible_windows(forms, bits), "text_key string, text string, hashes array<bigint>")
+     .write.parquet(path))
+    possible = spark.read.parquet(path)
+    shared = (possible.select("text_key", F.explode("hashes").alias("hash")).distinct()
+              .join(windows.select("hash", "item").distinct(), "hash").select("text_key", "item").distinct())
+    candidates = shared.join(items, "item").groupBy("text_key").agg(
+        F.collect_list(F.struct("ids", "text")).alias("items"))
+    texts = possible.groupBy("text_key").agg(F.first("text").alias("text"))
+    verify = F.pandas_udf(_verified, _MATCH).asNondeterministic()
+    return (texts.join(candidates, "text_key").select("text_key", verify("text", "items").alias("found"))
+            .where(F.size("found") > 0))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per contaminated document and item, with the covered share."""
-    found = docs.select("doc_id", matched_items(benchmark, F.col("text")).alias("found"))
-    return found.select("doc_id", F.inline("found"))
+    return (docs.select("doc_id", F.md5("text").alias("text_key")).join(found_items(docs, benchmark), "text_key")
+            .select("doc_id", F.inline("found")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark item is found."""
-    return docs.where(F.size(matched_items(benchmark, F.col("text"))) == 0)
+    found = found_items(docs, benchmark).select(F.col("text_key").alias("found_key"))
+    return docs.join(found, F.md5(docs["text"]) == F.col("found_key"), "left_anti")

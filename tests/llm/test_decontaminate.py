@@ -38,8 +38,8 @@ def test_upper_case_copies_are_found(spark):
     assert [r.doc_id for r in found] == [0]
 
 
-def test_many_items_in_blocks(spark, monkeypatch):
-    monkeypatch.setattr(decontaminate, "BLOCK_ITEMS", 3)
+def test_many_items_and_a_full_filter(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "FILTER_BITS", 6)
     items = [prose(k, 40) for k in range(100, 111)]
     docs = table(spark, [f"{prose(k)} {items[k]} {prose(k + 50)}" for k in range(11)] + [prose(77)])
     found = decontaminate.contamination_report(docs, benchmark(spark, *items)).collect()
