@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestats.functions import birth_year, edition_year, medal_kind, name_key
+from lakestats.functions.labels import MEDAL_KINDS
 
 
 def _with_id(results: DataFrame) -> DataFrame:
@@ -18,17 +19,25 @@ def _with_id(results: DataFrame) -> DataFrame:
 
 
 def career_summary(results: DataFrame) -> DataFrame:
-    """Entries, editions, sports, first and last edition and medals."""
-    rows = _with_id(results).withColumn("kind", medal_kind("medal"))
-    return rows.groupBy("athlete_id").agg(
-        F.countDistinct("result_id").alias("entries"),
-        F.countDistinct("edition_id").alias("editions"),
-        F.countDistinct("sport").alias("sports"),
-        F.min("edition_id").alias("first_edition_id"),
-        F.max("edition_id").alias("last_edition_id"),
-        F.countDistinct(F.when(F.col("kind") == "Gold", F.col("result_id"))).alias("gold"),
-        F.countDistinct(F.when(F.col("kind") == "Silver", F.col("result_id"))).alias("silver"),
-        F.countDistinct(F.when(F.col("kind") == "Bronze", F.col("result_id"))).alias("bronze"))
+    """Entries, editions, sports, first and last edition and medals.
+
+    Each row gives one key per distinct count; keys combine before the shuffle, so an
+    athlete weighs as much as the different results, not as the rows."""
+    kind = medal_kind("medal")
+    key = lambda name, value, won: F.struct(
+        F.lit(name).alias("of"), value.cast("string").alias("value"), won.alias("kind"))
+    keys = F.array(key("result", F.col("result_id"), kind), key("sport", F.col("sport"), F.lit(None).cast("string")),
+                   key("edition", F.col("edition_id"), F.lit(None).cast("string")))
+    distinct = (_with_id(results).select("athlete_id", F.explode(keys).alias("key"))
+                .groupBy("athlete_id", "key.of", "key.value")
+                .agg(*(F.max(F.col("key.kind") == medal).alias(medal) for medal in MEDAL_KINDS)))
+    is_a = lambda name: (F.col("of") == name) & F.col("value").isNotNull()
+    edition = F.when(is_a("edition"), F.col("value").cast("bigint"))
+    return distinct.groupBy("athlete_id").agg(
+        F.count_if(is_a("result")).alias("entries"), F.count_if(is_a("edition")).alias("editions"),
+        F.count_if(is_a("sport")).alias("sports"), F.min(edition).alias("first_edition_id"),
+        F.max(edition).alias("last_edition_id"),
+        *(F.count_if(is_a("result") & F.col(medal)).alias(medal.lower()) for medal in MEDAL_KINDS))
 
 
 def edition_history(results: DataFrame) -> DataFrame:
