@@ -22,6 +22,8 @@ from lakestats.llm.batches import bound_batches
 BUCKETS = 1 << 15
 NGRAMS = (1, 2, 3)
 SLICE = 1 << 20
+#: N-grams that pick rows of the matrix at a time.
+SCORED_AT_ONCE = 1 << 19
 _FACTORS = (np.uint32(0x9E3779B1), np.uint32(0x85EBCA77), np.uint32(0xC2B2AE3D))
 UNDETERMINED = "und"
 
@@ -77,14 +79,28 @@ class LanguageModel:
                if languages else []] += rows["n"]
         return cls(languages, np.log(counts / counts.sum(axis=0)).astype(np.float32))
 
-    def score(self, text: str | None) -> tuple[str, float]:
-        if not self.languages or not has_letter(text):
-            return UNDETERMINED, 0.0
-        total = np.zeros(len(self.languages))
-        for buckets in ngram_buckets(text):
-            total += self.log_probability[buckets].sum(axis=0, dtype=np.float64)
-        best = int(total.argmax())
-        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
+    def scores(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """Language and posterior of every text, scored together: the n-grams of all
+        texts pick rows of the matrix, which are added up text by text."""
+        total = np.zeros((len(texts), len(self.languages)))
+        known = [k for k, text in enumerate(texts) if self.languages and has_letter(text)]
+        waiting, owners, size = [], [], 0
+        for k in known:
+            for buckets in ngram_buckets(texts[k]):
+                if len(buckets):
+                    waiting.append(buckets)
+                    owners.append(k)
+                    size += len(buckets)
+            if size > SCORED_AT_ONCE or k == known[-1]:
+                starts = np.cumsum([0, *map(len, waiting[:-1])])
+                sums = np.add.reduceat(self.log_probability[np.concatenate(waiting)], starts, axis=0, dtype=np.float64)
+                np.add.at(total, owners, sums)
+                waiting, owners, size = [], [], 0
+        found = [(UNDETERMINED, 0.0)] * len(texts)
+        for k in known:
+            best = int(total[k].argmax())
+            found[k] = self.languages[best], float(1 / np.exp(total[k] - total[k, best]).sum())
+        return found
 
 
 def predict(spark, model: LanguageModel, text: Column) -> Column:
@@ -93,7 +109,7 @@ def predict(spark, model: LanguageModel, text: Column) -> Column:
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([shared.value.score(t) for t in texts], columns=["lang", "score"])
+            yield pd.DataFrame(shared.value.scores(list(texts)), columns=["lang", "score"])
 
     run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     return F.pandas_udf(run, "lang string, score double").asNondeterministic()(text)
