@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestats.operators.sink_reports import latest_per_key
+from lakestats.session import path_exists
 
 GENERATION, WRITER, VERSION, MERGED_AT = "generation", "writer", "version", "merged_at"
 
@@ -33,10 +34,12 @@ COMPACTIONS = "_compactions"
 
 
 def _read_if_there(spark: SparkSession, path: str, base: str | None = None) -> DataFrame | None:
+    if not path_exists(spark, path):
+        return None
     try:
         return (spark.read.option("basePath", base) if base else spark.read).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        if "UNABLE_TO_INFER_SCHEMA" in str(err):  # a folder without files
             return None
         raise
 

@@ -12,9 +12,10 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from lakestats.session import path_exists
+
 log = logging.getLogger(__name__)
 
 RECOVERED = "sink string, batch_id long"
@@ -37,12 +38,9 @@ class DeadLetters:
             f"{self.path}/{table}")
 
     def _noted(self, spark: SparkSession, table: str) -> DataFrame:
-        try:
-            return spark.read.schema(RECOVERED).parquet(f"{self.path}/{table}").distinct()
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
+        if not path_exists(spark, f"{self.path}/{table}"):
             return spark.createDataFrame([], RECOVERED)
+        return spark.read.schema(RECOVERED).parquet(f"{self.path}/{table}").distinct()
 
     def refused(self, spark: SparkSession) -> DataFrame:
         """(sink, batch_id) of every micro-batch refused so far."""
