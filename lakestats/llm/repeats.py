@@ -275,7 +275,8 @@ def remaining_bytes(docs: DataFrame) -> DataFrame:
      .mapInPandas(_anchor_rows, "n_bytes long, key long, text_id long,"
                   "anchors array<struct<at:int,anchor:bigint,around:bigint>>").write.parquet(path))
     found = spark.read.parquet(path).where(F.col("n_bytes") >= LENGTH)
-    copies = found.groupBy("text_id").agg(F.count(F.lit(1)).alias("copies"), F.min("key").alias("key"),
+    # With its length, the hash of a text tells it apart among very many.
+    copies = found.groupBy("text_id", "n_bytes").agg(F.count(F.lit(1)).alias("copies"), F.min("key").alias("key"),
                                           F.min_by("anchors", "key").alias("anchors"))
     places = copies.select("key", F.inline("anchors"))
     place = F.struct("key", "at")
@@ -291,7 +292,7 @@ def remaining_bytes(docs: DataFrame) -> DataFrame:
              .where("mark.whole or mark.compare")
              .groupBy("key").agg(F.collect_list("mark").alias("marks"), F.lit(False).alias("copied")))
     # Copies lose everything; the first of them still stands for all in step 3.
-    copied = (found.join(copies.where("copies > 1").select("text_id"), "text_id")
+    copied = (found.join(copies.where("copies > 1").select("text_id", "n_bytes"), ["text_id", "n_bytes"])
               .select("key", F.lit(True).alias("copied")).distinct())
     marks_path = work_dir(spark, "shared-anchors")
     (marks.drop("copied").join(copied, "key", "full")
