@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +14,7 @@ from lakestats.functions import nan_to_null_columns
 from lakestats.functions.messages import (is_whole_json, object_text, quarantine_reason,
                                           without_repeated_fields)
 from lakestats.plans.feeder import publish_table
+from lakestats.session import path_exists
 from lakestats.sinks.topics import publish
 
 log = logging.getLogger(__name__)
@@ -97,13 +97,10 @@ def replay_repaired(messages: DataFrame, spec: TopicSpec, sent_path: str) -> int
     repaired = repaired_messages(messages).observe(
         obs, F.count_if(readable).alias("repaired"), F.count_if(~readable).alias("beyond")).where(readable)
     run = 0
-    try:
+    if path_exists(spark, sent_path):
         sent = spark.read.parquet(sent_path)
         run = sent.agg(F.max("run")).first()[0] + 1
         repaired = repaired.join(sent, ["topic", "partition", "offset"], "left_anti")
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
     repaired = repaired.checkpoint()
     count = repaired.count()
     log.info("repaired %d messages, %d beyond repair, %d sent", obs.get["repaired"], obs.get["beyond"], count)

@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakestats.operators.sink_reports import latest_per_key
 from lakestats.schemas import BIO_COLUMNS
+from lakestats.session import path_exists
 from lakestats.sinks.keyed import KeyedTable
 from lakestats.sources.landing import records_from_lines, well_formed_records
 
@@ -28,20 +28,14 @@ def bio_table(path: str) -> KeyedTable:
 
 
 def merged_files(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{path}/merged_files")
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return None
-        raise
+    files = f"{path}/merged_files"
+    return spark.read.parquet(files) if path_exists(spark, files) else None
 
 
 def _merge_new_files(spark: SparkSession, lines: DataFrame, path: str, table: KeyedTable,
-                     reduce: Callable[[DataFrame], DataFrame],
-                     merged: Callable[[DataFrame, int], None] | None = None) -> int:
-    """Merge the records of files not merged before; returns the number of files.
-    ``merged`` gets the records of this merge and its version before the files are
-    logged; a merge that failed until then is done again under the same version."""
+                     reduce: Callable[[DataFrame], DataFrame]) -> int:
+    """Merge the records of files not merged before; returns the number of files. A
+    merge that failed before they were logged is done again under the same version."""
     done = merged_files(spark, path)
     version = 0
     if done is not None:
@@ -52,19 +46,15 @@ def _merge_new_files(spark: SparkSession, lines: DataFrame, path: str, table: Ke
     if new_files == 0:
         return 0
     table.merge(reduce(well_formed_records(records_from_lines(lines))), version)
-    if merged:
-        merged(table.log(spark).where(F.col("version") == version), version)
     files.withColumn("version", F.lit(version)).write.mode("append").parquet(
         f"{path}/merged_files")
     return new_files
 
 
-def merge_landing_lines(spark: SparkSession, lines: DataFrame, path: str,
-                        merged: Callable[[DataFrame, int], None] | None = None) -> int:
-    """Merge new files into the current table, reduced to one row per id first;
-    ``merged`` may follow up on the merged rows."""
+def merge_landing_lines(spark: SparkSession, lines: DataFrame, path: str) -> int:
+    """Merge new files into the current table, reduced to one row per id first."""
     return _merge_new_files(spark, lines, path, bio_table(path), lambda records: latest_per_key(
-        records, ["athlete_id"], ["file_name", "first_line"]), merged)
+        records, ["athlete_id"], ["file_name", "first_line"]))
 
 
 def current_bio(spark: SparkSession, path: str) -> DataFrame | None:
