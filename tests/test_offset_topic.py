@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import tempfile
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lakestats.config import TopicSpec
 from lakestats.jobs import stream
+from lakestats.sinks import topics
 from lakestats.sources.tables import read_table
-from lakestats.sources.topics import stream_topic
+from lakestats.sources.topics import read_topic, stream_topic
 from lakestats.streaming.replay import replay_log, start_replay
 from lakestats.streaming.runner import MetricsCollector, drain
 from lakestats.streaming.tables import hourly_table, start_hourly_counts
@@ -116,3 +119,18 @@ def test_rows_that_come_too_late_are_counted(spark):
     counts = count()
     assert counts["too_late"] == 1 and counts["messages"] == 5
     assert hourly_table(f"{work}/table").current(spark).agg({"messages": "sum"}).first()[0] == 4
+
+
+def test_laid_out_topic_has_small_row_groups(spark, monkeypatch):
+    """They hold the same messages, and their statistics tell where each one lies."""
+    monkeypatch.setattr(topics, "ROW_GROUP", 100)
+    work = tempfile.mkdtemp()
+    write_messages(spark, f"{work}/topic", range(900))
+    records = read_topic(spark, TopicSpec("t", path=f"{work}/topic"))
+    topics.lay_out_by_offset(records, f"{work}/copy")
+    copy = spark.read.parquet(f"{work}/copy")
+    assert copy.count() == 1200 and copy.exceptAll(records).count() == 0
+    for file in Path(f"{work}/copy").glob("*.parquet"):
+        told = pq.ParquetFile(file).metadata
+        groups = [told.row_group(k) for k in range(told.num_row_groups)]
+        assert all(group.num_rows <= 100 and group.column(5).statistics.has_min_max for group in groups)
