@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import pytest
 
 from lakestats.config import TopicSpec
 from lakestats.jobs import stream
+from lakestats.session import checkpoint_root
 from lakestats.sinks import topics
 from lakestats.sources.tables import read_table
 from lakestats.sources.topics import read_topic, stream_topic
@@ -134,3 +136,9 @@ def test_laid_out_topic_has_small_row_groups(spark, monkeypatch):
         told = pq.ParquetFile(file).metadata
         groups = [told.row_group(k) for k in range(told.num_row_groups)]
         assert all(group.num_rows <= 100 and group.column(5).statistics.has_min_max for group in groups)
+
+
+def test_capped_streams_open_no_more_state_than_tasks(spark, sf001):
+    stream.stream_late_rows(spark, sf001)
+    states = Path(checkpoint_root(spark)).glob("lakestats-work/hourly_message_counts-*/checkpoint/state/0/[0-9]*")
+    assert set(Counter(state.parents[3] for state in states).values()) == {spark.sparkContext.defaultParallelism}
