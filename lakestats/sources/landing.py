@@ -73,21 +73,30 @@ def _assembled(lines: DataFrame) -> DataFrame:
 
     ``lines`` has ``file_name, block, at, line``: blocks of bounded size follow each
     other in a file, and so do the lines of a block by ``at``, which is unique in its
-    file. ``first`` is that of the record's first line. The text is shuffled once, by
-    block; only records that go over the end of a block are put together after it.
+    file. ``first`` is that of the record's first line. In a block where no quote is open
+    at the end of a line, every line is a record and stays where it is. The text of the
+    others is shuffled once, by block; only records that go over the end of a block are
+    put together after it.
     """
     quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
     lines = lines.withColumn("odd", F.pmod(quotes, F.lit(2)))
     in_file = Window.partitionBy("file_name")
     earlier = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (lines.groupBy("file_name", "block").agg(F.sum("odd").alias("odd_lines"), F.min("at").alias("start"))
-              .select("file_name", "block", F.coalesce(F.sum("odd_lines").over(earlier), F.lit(0)).alias("before"),
+              .select("file_name", "block", "odd_lines",
+                      F.coalesce(F.sum("odd_lines").over(earlier), F.lit(0)).alias("before"),
                       F.min_by("start", "block").over(in_file).alias("header")))
 
+    # One row per block is little next to the text.
+    lines = lines.join(F.broadcast(blocks), ["file_name", "block"])
+    plain = (F.col("odd_lines") == 0) & (F.pmod("before", F.lit(2)) == 0)
+    single = lines.where(plain).select("file_name", F.col("at").alias("first"), F.col("line").alias("raw"),
+                                       (F.col("at") == F.col("header")).alias("is_header"))
+
     # A line starts a record if the quotes before it in the file are even.
     so_far = Window.partitionBy("file_name", "block").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     closed = F.pmod(F.col("before") + F.sum("odd").over(so_far) - F.col("odd"), F.lit(2)) == 0
-    started = (lines.join(blocks, ["file_name", "block"]).withColumn("begins", F.when(closed, F.col("at")))
+    started = (lines.where(~plain).withColumn("begins", F.when(closed, F.col("at")))
                .withColumn("first", F.max("begins").over(so_far)))
     pieces = started.groupBy("file_name", "block", "first").agg(
         F.collect_list(F.struct("at", "line")).alias("parts"), F.sum("odd").alias("odd"),
@@ -100,7 +109,7 @@ def _assembled(lines: DataFrame) -> DataFrame:
                 .agg(F.collect_list(F.struct("block", "raw")).alias("parts"), F.first("header").alias("header"))
                 .withColumn("raw", _in_order("parts", "raw")))
     columns = ["file_name", "first", "raw", (F.col("first") == F.col("header")).alias("is_header")]
-    return pieces.where(whole).select(*columns).unionByName(crossing.select(*columns))
+    return single.unionByName(pieces.where(whole).select(*columns)).unionByName(crossing.select(*columns))
 
 
 def records_from_lines(lines: DataFrame) -> DataFrame:

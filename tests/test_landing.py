@@ -13,7 +13,9 @@ from lakestats.jobs import landing as jobs
 from lakestats.plans.landing_merge import current_bio, merge_landing_lines
 from lakestats.schemas import BIO_COLUMNS
 from lakestats.sources import landing as landing_source
+from lakestats.sources.landing import read_split_csv
 from lakestats.sources.tables import read_table
+from tests.test_session import shuffle_files
 
 
 def _python_records(lines):
@@ -158,3 +160,15 @@ def test_types_are_inferred_as_by_the_csv_reader(spark, small_ranges):
     whole, split = (read(spark, folder) for read in (
         lambda *a: landing_source.read_landing_csv(*a, multiline=True), landing_source.read_split_csv))
     assert split.schema == whole.schema and split.exceptAll(whole).count() == 0 and split.count() == 3000
+
+
+def test_lines_without_open_quotes_are_not_shuffled(spark):
+    """Their text stays where it is read; only counts per block go over the network."""
+    work = tempfile.mkdtemp()
+    (spark.range(20_000).selectExpr("id", "concat('\"', sha2(string(id), 512), ', x\"') as text").coalesce(2)
+     .write.options(header=True, escape='"').csv(f"{work}/plain"))
+    before = shuffle_files(spark)
+    table = read_split_csv(spark, f"{work}/plain")
+    table.write.parquet(f"{work}/table")
+    assert spark.read.parquet(f"{work}/table").count() == 20_000
+    assert sum(file.stat().st_size for file in shuffle_files(spark) - before) < 200_000
