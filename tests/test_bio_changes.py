@@ -7,6 +7,7 @@ import json
 import math
 import tempfile
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from lakestats.config import TopicSpec
@@ -15,7 +16,7 @@ from lakestats.operators.bio import valid_bio
 from lakestats.jobs.landing import bio_landing_upsert
 from lakestats.jobs.messages import parse_result_messages
 from lakestats.schemas import BIO_COLUMNS
-from lakestats.streaming.bio_changes import (LINES, Total, current_averages, start_bio_feed,
+from lakestats.streaming.bio_changes import (AthletePairs, LINES, Total, current_averages, start_bio_feed,
                                              start_following_stats)
 
 
@@ -77,3 +78,30 @@ def test_stream_equals_a_join(spark, odd):
         F.count(F.lit(1)).alias("n"), F.round(F.avg("height"), 6), F.round(F.avg("weight"), 6)))
     got = got.select("sport", "medal", "sex", "country_noc", "n", F.round("avg_height", 6), F.round("avg_weight", 6))
     assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, map(tuple, want.collect())))
+
+
+def test_one_read_and_one_write_of_state_per_athlete():
+    """However many groups an athlete's messages are in (made-up results)."""
+    calls, stored = [], []
+
+    class Value:
+        def get(self):
+            calls.append("get")
+            return stored[-1] if stored else None
+
+        def update(self, value):
+            calls.append("update")
+            stored.append(value)
+
+    class Handle:
+        def getValueState(self, *_):
+            return Value()
+
+    athlete = AthletePairs()
+    athlete.init(Handle())
+    message = dict(medal="Gold", country_noc="AAA", file_name=None)
+    assert not list(athlete.handleInputRows((1,), iter([Row(sport=s, **message) for s in "abca"]), None))
+    biography = Row(sex="F", height=170.0, weight=60.0, valid=True, file_name="f", first_line=2)
+    pairs = list(athlete.handleInputRows((1,), iter([biography]), None))
+    assert calls == ["get", "update"] * 2
+    assert {row.sport: row.pairs for row in pairs} == {"a": 2, "b": 1, "c": 1}
