@@ -8,16 +8,22 @@ a line starts a record when the number of double quotes before it in its
 file is even. That parity is a prefix sum over the file, computed in two
 levels (within blocks of lines, then over block totals) so that no file is
 ever handled by a single task, however large it is. ``read_split_csv`` does the
-same with files that Spark reads in byte ranges.
+same with files that Spark reads in byte ranges; there the lines of a range come in
+order, so that a task puts its records together as it reads, without a shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakestats.schemas import BIO_COLUMNS
+from lakestats.session import session_setting, write_stored
 
 # Lines per block of the two-level prefix scan.
 BLOCK_LINES = 1 << 14
@@ -68,6 +74,11 @@ def _in_order(parts: str, text: str) -> Column:
     return F.array_join(F.transform(F.array_sort(parts), lambda part: part[text]), "\n")
 
 
+def _odd_quotes(line: str) -> Column:
+    """1 if a line has an odd number of quotes, else 0."""
+    return F.pmod(F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit(""))), F.lit(2))
+
+
 def _assembled(lines: DataFrame) -> DataFrame:
     """CSV records (``file_name, first, raw, is_header``) of physical lines.
 
@@ -78,8 +89,7 @@ def _assembled(lines: DataFrame) -> DataFrame:
     others is shuffled once, by block; only records that go over the end of a block are
     put together after it.
     """
-    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
-    lines = lines.withColumn("odd", F.pmod(quotes, F.lit(2)))
+    lines = lines.withColumn("odd", _odd_quotes("line"))
     in_file = Window.partitionBy("file_name")
     earlier = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (lines.groupBy("file_name", "block").agg(F.sum("odd").alias("odd_lines"), F.min("at").alias("start"))
@@ -152,6 +162,87 @@ def _inferred(rows: DataFrame, names: list[str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in zip(names, types))
 
 
+#: Parts of a record: the end of one that began in an earlier range, a whole one, and
+#: the start of one that is still open at the end of its range.
+TAIL, WHOLE, HEAD = 0, 1, 2
+PIECES = "file_name string, block long, part int, is_header boolean, raw string"
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records of lines that come in order, range by range. Only the lines of the record
+    that is open at the end of a batch are held."""
+    now, held, quotes, part, header = None, [], 0, WHOLE, False
+
+    def rows(raws: list[str], parts: list[int], headers: list[bool]) -> pa.RecordBatch:
+        size = len(raws)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([now[0]] * size, pa.string()), pa.array([now[1]] * size, pa.int64()),
+             pa.array(parts, pa.int32()), pa.array(headers, pa.bool_()), pa.array(raws, pa.string())],
+            names=["file_name", "block", "part", "is_header", "raw"])
+
+    def left_open() -> pa.RecordBatch:
+        return rows(["\n".join(held)], [TAIL if part == TAIL else HEAD], [header])
+
+    for batch in batches:
+        names, blocks, before, leads, odd, lines = (batch.column(k) for k in range(6))
+        at = blocks.to_numpy()
+        names = names.dictionary_encode()
+        name = names.indices.to_numpy()
+        cuts = np.flatnonzero((at[1:] != at[:-1]) | (name[1:] != name[:-1])) + 1
+        for start, stop in zip([0, *cuts], [*cuts, len(at)]):
+            if start == stop:
+                continue
+            here = (names[int(start)].as_py(), int(at[start]))
+            if here != now:
+                if held:
+                    yield left_open()
+                now, held, quotes = here, [], before[int(start)].as_py() % 2
+                part, header = (TAIL if quotes else WHOLE), leads[int(start)].as_py()
+            texts = lines.slice(start, stop - start).to_pylist()
+            ends = np.flatnonzero((quotes + np.cumsum(odd.to_numpy()[start:stop])) % 2 == 0) + 1
+            quotes = (quotes + int(odd.to_numpy()[start:stop].sum())) % 2
+            if not len(ends):
+                held += texts
+                continue
+            begins = [0, *ends[:-1]]
+            raws = [texts[a] if b - a == 1 else "\n".join(texts[a:b]) for a, b in zip(begins, ends)]
+            if held:
+                raws[0] = "\n".join([*held, *texts[:ends[0]]])
+            yield rows(raws, [part] + [WHOLE] * (len(raws) - 1), [header] + [False] * (len(raws) - 1))
+            held, part, header = texts[ends[-1]:], WHOLE, False
+    if held:
+        yield left_open()
+
+
+def _records_in_ranges(text: DataFrame) -> DataFrame:
+    """CSV records (``raw, is_header``) of ``file_name, block, line``, as Spark reads
+    text files in byte ranges that begin at ``block``.
+
+    The quotes of the ranges before tell whether a range begins within a record. Each
+    range is then read once and its records are stored; only those that go over the
+    end of a range are shuffled.
+    """
+    text = text.withColumn("odd", _odd_quotes("line"))
+    in_file = Window.partitionBy("file_name")
+    earlier = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (text.groupBy("file_name", "block").agg(F.sum("odd").alias("odd_lines"))
+              .select("file_name", "block", F.coalesce(F.sum("odd_lines").over(earlier), F.lit(0)).alias("before"),
+                      (F.col("block") == F.min("block").over(in_file)).alias("leads")))
+    # One row per range is little next to the text.
+    lines = text.join(F.broadcast(ranges), ["file_name", "block"]).select(
+        "file_name", "block", "before", "leads", "odd", "line")
+    with session_setting(text.sparkSession, "spark.sql.parquet.compression.codec", "zstd"):
+        pieces = write_stored(lines.mapInArrow(_pieces, PIECES), "landing-records")
+
+    by_block = in_file.orderBy("block", "part")
+    crossing = (pieces.where(F.col("part") != WHOLE)
+                .withColumn("first", F.last(F.when(F.col("part") == HEAD, F.col("block")), ignorenulls=True).over(by_block))
+                .groupBy("file_name", "first")
+                .agg(F.collect_list(F.struct("block", "raw")).alias("parts"), F.max("is_header").alias("is_header"))
+                .select(_in_order("parts", "raw").alias("raw"), "is_header"))
+    return pieces.where(F.col("part") == WHOLE).select("raw", "is_header").unionByName(crossing)
+
+
 def read_split_csv(spark: SparkSession, path: str, schema: str | None = None,
                    recursive: bool = True, null_text: str = "", malformed: str | None = None) -> DataFrame:
     """What ``read_landing_csv`` reads with ``multiline``, but a large file is read by
@@ -159,9 +250,8 @@ def read_split_csv(spark: SparkSession, path: str, schema: str | None = None,
     of quoted fields must be balanced, as the ranges count them."""
     text = (spark.read.option("recursiveFileLookup", recursive).option("lineSep", "\n").text(path)
             .select(F.col("_metadata.file_path").alias("file_name"),
-                    F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"),
-                    F.monotonically_increasing_id().alias("row")))
-    records = _assembled(text.select("file_name", "block", F.struct("block", "row").alias("at"), "line"))
+                    F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")))
+    records = _records_in_ranges(text)
     raw = F.regexp_replace("raw", r"\r\z", "")
     records = records.where(~F.col("is_header") & (raw != "")).select(raw.alias("raw"))
     names = spark.read.option("header", True).option("recursiveFileLookup", recursive).csv(path).columns

@@ -172,3 +172,19 @@ def test_lines_without_open_quotes_are_not_shuffled(spark):
     table.write.parquet(f"{work}/table")
     assert spark.read.parquet(f"{work}/table").count() == 20_000
     assert sum(file.stat().st_size for file in shuffle_files(spark) - before) < 200_000
+
+
+def test_lines_with_open_quotes_are_not_shuffled(spark, small_ranges):
+    """Records over several lines are put together where they are read, also those of
+    several ranges; only the parts of these go over the network."""
+    work = tempfile.mkdtemp()
+    # Made-up rows; every third has line breaks within quotes, one is longer than two ranges.
+    rows = [(k, f"{k:064d}\n,\n\"\n{k}" if k % 3 == 0 else f"{k:064d}") for k in range(20_000)]
+    rows[7_000] = (7_000, "line\n" * 15_000 + "end")
+    (spark.createDataFrame(rows, "id int, text string").coalesce(2)
+     .write.options(header=True, escape='"').csv(f"{work}/open"))
+    before = shuffle_files(spark)
+    table = read_split_csv(spark, f"{work}/open")
+    table.write.parquet(f"{work}/table")
+    assert sorted(map(tuple, spark.read.parquet(f"{work}/table").collect())) == rows
+    assert sum(file.stat().st_size for file in shuffle_files(spark) - before) < 400_000
